@@ -25,6 +25,9 @@ from podium.operators.joins import null_safe_join
 
 Sink = Callable[[DataFrame, int], None]
 
+# Partition column of the versions an UpsertTable keeps (one folder per epoch).
+VERSION = "upsert_version"
+
 
 def fan_out(*sinks: Sink, skip_empty: bool = True) -> Sink:
     """One ``foreachBatch`` function writing each micro-batch to every sink, in order.
@@ -114,15 +117,11 @@ class JdbcTable:
         self.options = dict(options)
 
     def stored_max_epoch(self, spark: SparkSession) -> int:
-        opts = {k: v for k, v in self.options.items() if k not in ("dbtable", "createTableColumnTypes")}
+        """Greatest epoch already in the table (computed by the database), -1 if none."""
+        opts = {k: v for k, v in self.options.items() if k != "createTableColumnTypes"}
         try:
-            row = (
-                spark.read.format("jdbc")
-                .options(**opts)
-                .option("query", f"SELECT MAX(epoch_id) AS m FROM {self.options['dbtable']}")
-                .load()
-                .first()
-            )
+            stored = spark.read.format("jdbc").options(**opts).option("pushDownAggregate", "true").load()
+            row = stored.agg(F.max("epoch_id")).first()
         except Exception:  # the table does not exist yet
             return -1
         return -1 if row is None or row[0] is None else int(row[0])
@@ -140,7 +139,7 @@ class JdbcTable:
 class UpsertTable:
     """Current table with one row per key; each epoch's rows replace the rows of their keys.
 
-    Version ``v=N`` holds the whole table after epoch N: the newest older version minus the
+    Version ``upsert_version=N`` holds the whole table after epoch N: the newest older version minus the
     keys in the batch, plus the batch. Keys compare null-safe. A replayed epoch rebuilds its
     version from the same older version, so replays do not change the result.
     """
@@ -160,14 +159,14 @@ class UpsertTable:
         merged = df
         versions = self._versions(spark)
         if versions is not None:
-            prev = versions.filter(F.col("v") < epoch_id).agg(F.max("v")).first()[0]
+            prev = versions.filter(F.col(VERSION) < epoch_id).agg(F.max(VERSION)).first()[0]
             if prev is not None:
-                current = versions.filter(F.col("v") == prev).drop("v")
+                current = versions.filter(F.col(VERSION) == prev).drop(VERSION)
                 kept = null_safe_join(current, df.select(*self.keys), self.keys, how="left_anti")
                 merged = kept.unionByName(df)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={int(epoch_id)}")
+        merged.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={int(epoch_id)}")
 
     def current(self, spark: SparkSession) -> DataFrame:
         versions = spark.read.parquet(self.path)
-        last = versions.agg(F.max("v")).first()[0]
-        return versions.filter(F.col("v") == last).drop("v")
+        last = versions.agg(F.max(VERSION)).first()[0]
+        return versions.filter(F.col(VERSION) == last).drop(VERSION)
