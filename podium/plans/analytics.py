@@ -232,11 +232,21 @@ def event_field_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_athletes_by_sport(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct athletes per (sport, edition) with fixed-size sketches (HyperLogLog++)."""
+def distinct_estimate(col: str, lg_k: int = 14) -> F.Column:
+    """Distinct count estimated by a HyperLogLog sketch of 2**lg_k registers (Apache DataSketches).
+
+    The sketch keeps exact hash lists while a group is small and switches to registers as it
+    grows, so small groups are counted exactly and large ones within about 1% (lg_k=14), in at
+    most 16 KB of state per group. Sketches merge map-side, so one pass over the data suffices.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_distinct_athletes_by_sport(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct athletes per (sport, edition) with fixed-size sketches."""
     res = silver_results(spark, tables_dir).filter(F.col("athlete_id").isNotNull())
     return res.groupBy("sport", "edition").agg(
-        F.approx_count_distinct("athlete_id", rsd).alias("approx_athletes"), F.count(F.lit(1)).alias("n_rows")
+        distinct_estimate("athlete_id", lg_k).alias("approx_athletes"), F.count(F.lit(1)).alias("n_rows")
     )
 
 

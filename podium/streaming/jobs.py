@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from podium.functions.codec import is_json_object
 from podium.functions.text import clean_string
 from podium.operators.cleaning import clean_text, prepare_dimension
+from podium.plans.analytics import distinct_estimate
 from podium.plans.messages import _decode_sql, decode_results
 from podium.plans.refinement import PREPARE_BIO_DIMENSION_SQL
 from podium.schemas import EVENTS_SCHEMA, LANDING_SCHEMA, MEDALS, RESULTS_SCHEMA, STREAM_KEYS, TABLE_SCHEMAS
@@ -120,14 +121,14 @@ def stream_events_by_segment(spark: SparkSession, tables_dir: str, work_dir: str
     return table.latest(spark)
 
 
-def stream_approx_distinct_athletes(spark: SparkSession, tables_dir: str, work_dir: str | None = None, rsd: float = 0.01) -> DataFrame:
+def stream_approx_distinct_athletes(spark: SparkSession, tables_dir: str, work_dir: str | None = None, lg_k: int = 14) -> DataFrame:
     """Estimated distinct athletes per sport over the message stream; each group's state is a
-    fixed-size HyperLogLog++ sketch, whatever the number of athletes."""
+    fixed-size HyperLogLog sketch, whatever the number of athletes."""
     root = work_dir or new_run_folder(spark, "stream-approx")
     rows = decode_results(message_stream(spark, tables_dir), keep=()).filter(
         F.col("athlete_id").isNotNull() & F.col("sport").isNotNull()
     )
-    agg = rows.groupBy("sport").agg(F.approx_count_distinct("athlete_id", rsd).alias("approx_athletes"))
+    agg = rows.groupBy("sport").agg(distinct_estimate("athlete_id", lg_k).alias("approx_athletes"))
     table = UpsertTable(f"{root}/approx", ["sport"])
     run_to_end(start(agg, fan_out(table), f"{root}/checkpoint", mode="update"))
     return table.current(spark)
