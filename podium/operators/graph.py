@@ -1,11 +1,15 @@
-"""Connected components by iterated minimum-label propagation.
+"""Connected components by iterated minimum-label propagation with pointer jumping.
 
 Members are linked through groups (for athletes: team entries). Instead of emitting every pair
 of members of a group, which grows with the square of the group size, the graph is kept
 bipartite: each round a group takes the least label of its members and each member the least
-label of its groups. Labels only decrease, and the loop stops when a round changes none.
-Every round is two aggregations and two joins; the labels are checkpointed each round so the
-plan stays short and a lost executor does not replay earlier rounds.
+label of its groups. Then every node jumps to its label's label (``L(v) <- L(L(v))``), which
+halves label chains, so long paths converge in a logarithmic number of rounds instead of
+one round per hop. Labels are always node ids of the same component and only decrease; at the
+fixed point every component carries its least node id.
+
+The membership links are materialised once, and the labels are checkpointed every round, so
+each round's plan is short and a lost executor does not replay earlier rounds.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from podium.workspace import cut_lineage
 
 
 def connected_components(
-    nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 1000
+    nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 200
 ) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
@@ -25,17 +29,21 @@ def connected_components(
     ``group``) pairs. Two nodes are connected when a chain of shared groups links them.
     Returns (``node``, ``component_id``, ``component_size``).
     """
-    links = memberships.select(node, group).distinct()
+    links = cut_lineage(memberships.select(node, group).distinct())
     labels = cut_lineage(nodes.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(max_rounds):
         group_label = links.join(labels, on=node).groupBy(group).agg(F.min("label").alias("glabel"))
         offered = links.join(group_label, on=group).groupBy(node).agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, on=node, how="left").select(
+        stepped = labels.join(offered, on=node, how="left").select(
+            node, "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("step")
+        )
+        target = labels.select(F.col(node).alias("step"), F.col("label").alias("jump"))
+        jumped = stepped.join(target, on="step", how="left").select(
             node,
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+            F.least(F.col("step"), F.coalesce(F.col("jump"), F.col("step"))).alias("new"),
+            "label",
         )
-        updated = cut_lineage(updated)
+        updated = cut_lineage(jumped.select(node, F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")))
         n_changed = updated.filter(F.col("changed")).count()
         labels = updated.drop("changed")
         if n_changed == 0:

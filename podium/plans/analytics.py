@@ -432,13 +432,18 @@ def teammate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Athletes grouped into components linked by shared team entries.
 
     A team entry is a (result_id, country_noc) with isTeamSport 'true' or '1'; the
-    unidentified-member placeholder is not a node.
+    unidentified-member placeholder is not a node. Nodes and links depend only on distinct
+    (athlete, result, country, team flag) values of the silver rows, so the four columns are
+    cleaned and made distinct once, before the iterations, instead of the whole silver table.
     """
     from podium.operators.graph import connected_components
+    from podium.workspace import cut_lineage
 
-    res = silver_results(spark, tables_dir).filter(
+    cols = ["athlete_id", "result_id", "country_noc", "isTeamSport"]
+    res = refine(read_table(spark, tables_dir, "athlete_event_results").select(*cols)).filter(
         F.col("athlete_id").isNotNull() & (F.col("athlete_id") != PLACEHOLDER_ATHLETE_ID)
     )
+    res = cut_lineage(res)
     nodes = res.select(F.col("athlete_id").alias("node")).distinct()
     team = res.filter(
         F.col("result_id").isNotNull() & F.col("country_noc").isNotNull() & F.col("isTeamSport").isin("true", "1")

@@ -10,9 +10,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an exported table. Filters and projections applied later reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over every core when its scan yields fewer splits than the cluster has.
+
+    A table written as a few large row groups reads as a few tasks, so all narrow work before
+    the first shuffle (text cleaning, parsing, decoding) would run on a few cores. A
+    round-robin repartition fixes that for the price of one shuffle of the scanned rows. A
+    large table already has at least one split per core and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, parallel: bool = True) -> DataFrame:
+    """Read an exported table (spread over all cores, see ``spread``).
+
+    Filters and projections applied later still reach the Parquet scan.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if parallel else df
 
 
 def _same_path(a: str, b: str) -> bool:

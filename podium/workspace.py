@@ -33,11 +33,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/podium/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and continue from the copy.
+def cut_lineage(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue from the copy.
 
     Iterative jobs call this so that their plans do not grow with every round and a lost
-    executor does not force a recompute from the first round.
+    executor does not force a recompute from the first round. Unlike ``Dataset.checkpoint``
+    (which evaluates the plan once to count it and again to save it), the table is written
+    by one job, in columnar form.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = folder or new_run_folder(spark, "lineage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
