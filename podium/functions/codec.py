@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Timestamps are written with all six fraction digits (Spark's default keeps three), so a
+# decoded timestamp equals the encoded one.
+JSON_WRITE_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def encode_row(*cols: str) -> Column:
     """The row (or the named columns) as the text of one JSON object.
 
     Field names are the column names and null fields are left out, so a decoder with the same
-    schema gives the row back.
+    schema gives the row back, timestamps to the microsecond included.
     """
-    return F.to_json(F.struct(*(cols or ["*"])))
+    return F.to_json(F.struct(*(cols or ["*"])), JSON_WRITE_OPTIONS)
 
 
 def is_json_object(text: Column) -> Column:

@@ -19,7 +19,7 @@ from podium.operators.joins import enrich
 from podium.operators.stats import paired_stats
 from podium.schemas import BIO_SCHEMA, GOLD_KEYS, RESULTS_SCHEMA, TABLE_SCHEMAS
 from podium.sources.landing import parse_landed
-from podium.sources.tables import read_table, write_zone
+from podium.sources.tables import read_table, table_path, write_zone
 from podium.workspace import new_run_folder
 
 BIO = "athlete_bio"
@@ -29,11 +29,14 @@ RESULTS = "athlete_event_results"
 # ---------------------------------------------------------------- steps
 
 
-def land(files: DataFrame, table_name: str, bronze_path: str) -> DataFrame:
-    """Parse the landed CSV files of ``table_name`` into its bronze zone and read it back."""
+def land(files: DataFrame, table_name: str, bronze_path: str, source: str | None = None) -> DataFrame:
+    """Parse the landed CSV files of ``table_name`` into its bronze zone and read it back.
+
+    ``source`` names where ``files`` was read from; a bronze path equal to it is refused.
+    """
     schema = TABLE_SCHEMAS[table_name]
     rows = parse_landed(files, table_name, schema).select(*schema.fieldNames())
-    return write_zone(rows, bronze_path)
+    return write_zone(rows, bronze_path, source=source)
 
 
 def refine_zone(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
@@ -132,13 +135,15 @@ def curate_gold_avg_stats(spark: SparkSession, tables_dir: str, work_dir: str |
 def land_bio_csv(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landed biography CSV files -> bronze biography zone (canonical schema), read back."""
     root = work_dir or new_run_folder(spark, "bronze")
-    return land(read_table(spark, tables_dir, "landing_csv"), BIO, f"{root}/{BIO}")
+    source = table_path(tables_dir, "landing_csv")
+    return land(read_table(spark, tables_dir, "landing_csv"), BIO, f"{root}/{BIO}", source=source)
 
 
 def land_results_csv(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landed result CSV files -> bronze results zone (canonical schema), read back."""
     root = work_dir or new_run_folder(spark, "bronze")
-    return land(read_table(spark, tables_dir, "landing_csv"), RESULTS, f"{root}/{RESULTS}")
+    source = table_path(tables_dir, "landing_csv")
+    return land(read_table(spark, tables_dir, "landing_csv"), RESULTS, f"{root}/{RESULTS}", source=source)
 
 
 def medallion_batch_run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
