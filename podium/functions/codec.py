@@ -29,15 +29,14 @@ def is_json_object(text: Column) -> Column:
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Decode a JSON object text by ``schema``: a struct, all fields null for anything that is not
-    an object.
+    """Decode a JSON object text by ``schema`` into a struct.
 
     A field takes its value only when present with a fitting JSON type (an integer field given
-    as a JSON string or a fraction is null), and extra fields are ignored. Decoding never fails.
+    as a JSON string or a fraction is null), and extra fields are ignored. Text that is not a
+    JSON object (an array, a scalar, a cut-off object, no JSON at all) gives null in every
+    field, and null text a null struct. Decoding never fails.
     """
-    return F.when(
-        is_json_object(text), F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    ).otherwise(F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields)))
+    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
 
 
 def message_text(value: Column) -> Column:

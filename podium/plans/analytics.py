@@ -93,13 +93,14 @@ def participation_by_sex_edition(spark: SparkSession, tables_dir: str) -> DataFr
     """Distinct athletes and distinct result rows per (edition, sex) over results x biographies.
 
     Silver rows are already distinct, so pairing each result row with the distinct
-    (athlete, sex) values of its biography rows counts every result row once per sex.
+    (athlete, sex) values of its biography rows counts every result row once per sex. Result
+    rows are counted per (athlete, edition) before the join.
     """
-    res = silver_results(spark, tables_dir)
+    per = silver_results(spark, tables_dir).groupBy("athlete_id", "edition").agg(F.count(F.lit(1)).alias("__n"))
     sexes = silver_bio(spark, tables_dir).select("athlete_id", "sex").distinct()
-    pairs = res.select("athlete_id", "edition").join(sexes, on="athlete_id", how="inner")
+    pairs = per.join(sexes, on="athlete_id", how="inner")
     counts = pairs.groupBy("edition", "sex").agg(
-        F.countDistinct("athlete_id").alias("n_athletes"), F.count(F.lit(1)).alias("n_results")
+        F.countDistinct("athlete_id").alias("n_athletes"), F.sum("__n").alias("n_results")
     )
     return counts.select("edition", edition_year("edition").alias("year"), "sex", "n_athletes", "n_results")
 
@@ -253,9 +254,9 @@ def approx_distinct_athletes_by_sport(spark: SparkSession, tables_dir: str, lg_k
 def approx_height_quantiles_by_sport(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of height per sport over distinct
     (sport, athlete, height) of athletes who competed in it (rank error at most n/accuracy)."""
-    res = read_table(spark, tables_dir, "athlete_event_results").select("sport", "athlete_id")
-    dim = prepare_dimension(read_table(spark, tables_dir, "athlete_bio")).select("athlete_id", "height")
-    triples = res.join(dim, on="athlete_id", how="inner").select("sport", "athlete_id", "height").distinct()
+    res = read_table(spark, tables_dir, "athlete_event_results").select("sport", "athlete_id").distinct()
+    dim = prepare_dimension(read_table(spark, tables_dir, "athlete_bio")).select("athlete_id", "height").distinct()
+    triples = res.join(dim, on="athlete_id", how="inner")
     q = F.percentile_approx("height", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return triples.groupBy("sport").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "sport", "n", F.col("__q")[0].alias("p50_height"), F.col("__q")[1].alias("p90_height")
@@ -286,7 +287,9 @@ def events_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_user = read_table(spark, tables_dir, "events").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("__n"), F.sum("value").alias("__s"), F.count("value").alias("__c")
     )
-    cust = read_table(spark, tables_dir, "customer").select(F.col("c_custkey").alias("user_id"), "c_mktsegment")
+    cust = read_table(spark, tables_dir, "customer", parallel=False).select(
+        F.col("c_custkey").alias("user_id"), "c_mktsegment"
+    )
     joined = per_user.join(cust, on="user_id", how="inner")
     return joined.groupBy("c_mktsegment").agg(
         F.sum("__n").alias("n_events"), (F.sum("__s") / F.sum("__c")).alias("avg_value")
