@@ -21,13 +21,19 @@ from podium.workspace import cut_lineage
 
 
 def connected_components(
-    nodes: DataFrame, memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 200
+    nodes: DataFrame,
+    memberships: DataFrame,
+    node: str = "node",
+    group: str = "group",
+    max_rounds: int = 200,
+    jumps: int = 2,
 ) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
     ``nodes`` holds one column ``node`` (distinct ids); ``memberships`` holds (``node``,
     ``group``) pairs. Two nodes are connected when a chain of shared groups links them.
-    Returns (``node``, ``component_id``, ``component_size``).
+    Each round jumps ``jumps`` times through the previous round's labels. Returns (``node``,
+    ``component_id``, ``component_size``).
     """
     links = cut_lineage(memberships.select(node, group).distinct())
     labels = cut_lineage(nodes.select(node).distinct().withColumn("label", F.col(node)))
@@ -37,12 +43,12 @@ def connected_components(
         stepped = labels.join(offered, on=node, how="left").select(
             node, "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("step")
         )
-        target = labels.select(F.col(node).alias("step"), F.col("label").alias("jump"))
-        jumped = stepped.join(target, on="step", how="left").select(
-            node,
-            F.least(F.col("step"), F.coalesce(F.col("jump"), F.col("step"))).alias("new"),
-            "label",
-        )
+        jumped = stepped.select(node, "label", F.col("step").alias("new"))
+        for _ in range(jumps):
+            target = labels.select(F.col(node).alias("new"), F.col("label").alias("jump"))
+            jumped = jumped.join(target, on="new", how="left").select(
+                node, "label", F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new"))).alias("new")
+            )
         updated = cut_lineage(jumped.select(node, F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")))
         n_changed = updated.filter(F.col("changed")).count()
         labels = updated.drop("changed")
