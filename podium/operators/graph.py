@@ -8,8 +8,11 @@ halves label chains, so long paths converge in a logarithmic number of rounds in
 one round per hop. Labels are always node ids of the same component and only decrease; at the
 fixed point every component carries its least node id.
 
-The membership links are materialised once, and the labels are checkpointed every round, so
-each round's plan is short and a lost executor does not replay earlier rounds.
+Only nodes with at least one membership take part in the rounds; a node without any is its
+own component and is labelled once at the end, so the rounds shuffle the linked part of the
+graph, not every node. The membership links are materialised once, and the labels are
+checkpointed every round, so each round's plan is short and a lost executor does not replay
+earlier rounds.
 """
 
 from __future__ import annotations
@@ -31,12 +34,13 @@ def connected_components(
     """Label every node with the least node id of its connected component.
 
     ``nodes`` holds one column ``node`` (distinct ids); ``memberships`` holds (``node``,
-    ``group``) pairs. Two nodes are connected when a chain of shared groups links them.
+    ``group``) pairs whose nodes are among ``nodes``. Two nodes are connected when a chain of
+    shared groups links them.
     Each round jumps ``jumps`` times through the previous round's labels. Returns (``node``,
     ``component_id``, ``component_size``).
     """
     links = cut_lineage(memberships.select(node, group).distinct())
-    labels = cut_lineage(nodes.select(node).distinct().withColumn("label", F.col(node)))
+    labels = cut_lineage(links.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(max_rounds):
         group_label = links.join(labels, on=node).groupBy(group).agg(F.min("label").alias("glabel"))
         offered = links.join(group_label, on=group).groupBy(node).agg(F.min("glabel").alias("offer"))
@@ -56,5 +60,8 @@ def connected_components(
             break
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, on="label").select(node, F.col("label").alias("component_id"), "component_size")
+    every = nodes.select(node).distinct().join(labels, on=node, how="left").select(
+        node, F.coalesce(F.col("label"), F.col(node)).alias("label")
+    )
+    sizes = every.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return every.join(sizes, on="label").select(node, F.col("label").alias("component_id"), "component_size")

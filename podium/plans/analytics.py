@@ -287,7 +287,7 @@ def events_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_user = read_table(spark, tables_dir, "events").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("__n"), F.sum("value").alias("__s"), F.count("value").alias("__c")
     )
-    cust = read_table(spark, tables_dir, "customer", parallel=False).select(
+    cust = read_table(spark, tables_dir, "customer").select(
         F.col("c_custkey").alias("user_id"), "c_mktsegment"
     )
     joined = per_user.join(cust, on="user_id", how="inner")

@@ -44,7 +44,7 @@ def replay_results_to_messages(spark: SparkSession, tables_dir: str, work_dir: s
 
 def message_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows encoded as messages and decoded back; equal to the table as a multiset."""
-    msgs = replay_messages(read_table(spark, tables_dir, "athlete_event_results"))
+    msgs = replay_messages(read_table(spark, tables_dir, "athlete_event_results", parallel=True))
     return decode_results(msgs, keep=())
 
 

@@ -24,10 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, parallel: bool = True) -> DataFrame:
-    """Read an exported table (spread over all cores, see ``spread``).
+def read_table(spark: SparkSession, folder: str, name: str, parallel: bool = False) -> DataFrame:
+    """Read an exported table; with ``parallel`` spread it over all cores (see ``spread``).
 
-    Filters and projections applied later still reach the Parquet scan.
+    Filters and projections applied later still reach the Parquet scan. Spreading pays only
+    for heavy per-row work with no shuffle after it: where an aggregation, dedupe or join
+    follows, its map-side stage already runs in the scan tasks and the shuffle that follows
+    spreads the rows, so a round-robin repartition would move every row twice.
     """
     df = spark.read.parquet(table_path(folder, name))
     return spread(df) if parallel else df
