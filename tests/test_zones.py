@@ -65,6 +65,18 @@ def test_incremental_landing_any_split_gives_the_full_load(spark, scratch):
     assert rows(out) == expected
 
 
+def test_incremental_landing_takes_the_earliest_copy_offered_in_one_run(spark, scratch):
+    files = landing(spark, "sf0.01").filter(F.col("table_name") == "athlete_event_results")
+    full = parse_landed(files, "athlete_event_results", RESULTS_SCHEMA)
+    expected = rows(full.select(*RESULTS_SCHEMA.fieldNames(), F.col("file_name").alias("source_file")))
+    # made-up later copies: one identical, one with an extra record that must not be landed
+    later = files.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 HOUR"))
+    extra = later.withColumn("content", F.concat("content", F.lit("1,2,3\n")))
+    offered = extra.unionByName(files).unionByName(later)
+    out = land_new_files(spark, offered, f"{scratch}/copies/bronze", f"{scratch}/copies/log")
+    assert rows(out) == expected
+
+
 def test_merge_updates_reapplying_files_changes_nothing(spark, scratch):
     base = spark.read.parquet(f"{data_dir('sf0.001')}/athlete_bio.parquet")
     files = landing(spark)
