@@ -82,3 +82,41 @@ def test_batch_job_matches_reference_sql(spark, fn, sql, folder):
 @pytest.mark.parametrize("fn,sql", STREAMS, ids=[f.__name__ for f, _ in STREAMS])
 def test_stream_job_matches_reference_sql(spark, fn, sql, folder):
     _check(spark, fn, sql, folder)
+
+
+def _components_by_union_find(path):
+    """Teammate components computed in plain Python from the results file."""
+    import pandas as pd
+
+    from podium.schemas import PLACEHOLDER_ATHLETE_ID
+
+    df = pd.read_parquet(path, columns=["athlete_id", "result_id", "country_noc", "isTeamSport"])
+    df = df[df["athlete_id"].notna() & (df["athlete_id"] != PLACEHOLDER_ATHLETE_ID)]
+    parent = {int(a): int(a) for a in df["athlete_id"].unique()}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_in_group = {}
+    for a, r, noc, team in df.itertuples(index=False):
+        noc = None if noc is None else noc.lower().strip(" ")
+        team = None if team is None else team.lower().strip(" ")
+        if pd.isna(r) or noc is None or team not in ("true", "1"):
+            continue
+        other = first_in_group.setdefault((int(r), noc), int(a))
+        ra, rb = find(int(a)), find(other)
+        parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for a in parent:
+        members.setdefault(find(a), []).append(a)
+    return sorted((a, min(m), len(m)) for m in members.values() for a in m)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_teammate_components_match_union_find(spark, folder):
+    d = data_dir(folder)
+    got = sorted(tuple(r) for r in analytics.teammate_components(spark, d).collect())
+    assert got == _components_by_union_find(f"{d}/athlete_event_results.parquet")
