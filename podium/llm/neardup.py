@@ -199,6 +199,20 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the least id.
+
+    Rows without an id or without words are all kept.
+    """
+    groups = cut_lineage(near_duplicates(docs, id_col=id_col, text_col=text_col))
+    dropped = groups.filter(~F.col("kept")).select(F.col(id_col).alias("__id"))
+    again = groups.filter(F.col("kept") & F.col(id_col).isNotNull() & (F.col("n_shingles") > 0)).groupBy(F.col(id_col).alias("__id")).count().filter("count > 1").select("__id")
+    once = docs.join(dropped.union(again).distinct(), docs[id_col] == F.col("__id"), "left_anti")
+    if again.isEmpty():
+        return once
+    return once.union(docs.join(again, docs[id_col] == F.col("__id"), "left_semi").dropDuplicates([id_col]))
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document under a similarity of 0.8 over two-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)

@@ -189,6 +189,20 @@ def score(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id", text_c
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
 
 
+def keep(docs: DataFrame, model: AttentionModel, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores ``least`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.p)
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        net = AttentionModel()
+        net.p = shared.value
+        for block in row_blocks(batches, text_col):
+            yield block.filter(pa.array(net.score(*passages(*text_bytes(block.column(at)))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """Fold of an id: the CRC-32 of its decimal text, modulo ``folds``."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
