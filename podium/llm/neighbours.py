@@ -127,7 +127,7 @@ def meetings(graph: DataFrame, vectors: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = 24, rounds: int = 5, starts: int = 3, proposals: int = 8) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, degree: int = 24, rounds: int = 6, starts: int = 3, proposals: int = 8) -> DataFrame:
     """Approximate nearest neighbours of every node: (``node``, ``ids``, ``scores``), nearest first.
 
     ``vectors`` holds (``node``, ``vector``, ``lines``: places along random directions).
@@ -142,20 +142,18 @@ def neighbour_graph(vectors: DataFrame, degree: int = 24, rounds: int = 5, start
     return graph
 
 
-def _open(k: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                wanted, ids, out = _vectors(batch["wanted"]), _lists(batch["ids"]), []
-                for i, members in enumerate(batch["vectors"]):
-                    scores = _vectors(members.values) @ wanted[i]
-                    out.append(_best(ids[i], scores, k))
-                yield _near(batch["query"].to_pylist(), [o[0] for o in out], [o[1] for o in out], "query")
-
-    return run
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            wanted, least, ids, out = _vectors(batch["wanted"]), batch["least"].to_numpy(), _lists(batch["ids"]), []
+            for i, members in enumerate(batch["vectors"]):
+                scores = _vectors(members.values) @ wanted[i]
+                nearer = np.flatnonzero(scores > least[i])
+                out.append((ids[i][nearer], scores[nearer]))
+            yield _near(batch["query"].to_pylist(), [o[0] for o in out], [o[1] for o in out], "query")
 
 
-def walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, degree: int, beam: int = 160, opened: int = 40, rounds: int = 5) -> DataFrame:
+def walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, degree: int, beam: int = 480, opened: int = 120, rounds: int = 5) -> DataFrame:
     """Search the graph from each query's own node: (``query``, ``ids``, ``scores``), nearest first.
 
     ``queries`` holds (``query``: a node, ``wanted``: its coarse vector for searching). Each round
@@ -165,8 +163,9 @@ def walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, degree: int,
     state = queries.select("query", F.array("query").alias("ids"), F.array(F.lit(0.0).cast("float")).alias("scores"), F.array().cast("array<long>").alias("done"))
     for _ in range(rounds):
         turn = state.withColumn("next", F.slice(F.array_except("ids", "done"), 1, opened))
-        front = turn.select("query", F.explode("next").alias("node")).join(queries, "query")
-        seen = front.join(hoods, "node").select("query", "wanted", "ids", "vectors").mapInArrow(_open(beam), NEAR.replace("node", "query", 1))
+        least = F.when(F.size("scores") >= beam, F.element_at("scores", -1)).otherwise(float("-inf")).cast("float")
+        front = turn.select("query", least.alias("least"), F.explode("next").alias("node")).join(queries, "query")
+        seen = front.join(hoods, "node").select("query", "wanted", "least", "ids", "vectors").mapInArrow(_open, NEAR.replace("node", "query", 1))
         done = turn.select("query", F.concat("done", "next").alias("done"))
         state = cut_lineage(merged(seen.union(turn.select("query", "ids", "scores")), beam, "query").join(done, "query"))
     return state.select("query", "ids", "scores")
@@ -202,7 +201,7 @@ def nearest(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     degree: int = 24,
-    beam: int = 160,
+    beam: int = 480,
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for every row that ``queries`` selects.
 
