@@ -4,7 +4,7 @@ Two different readings exist on purpose:
 
 * ``decimal_number`` reads a measure the way the streaming dimension needs it: surrounding
   white space is ignored, a decimal number gives its value, ``nan`` gives NaN, anything
-  else null. It never fails, whatever the ANSI setting.
+  else null, numbers too large for a double included. It never fails, whatever the ANSI setting.
 * ``weight_kg`` is the silver weight repair: an integer range ``63-70`` becomes its midpoint,
   a plain unsigned number its value, anything else (even with padding) null.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Silver weight forms, matched on the whole text: integer range, unsigned number.
+# Forms of a weight, each matched on the whole text: integer range, unsigned number.
 RANGE_PATTERN = r"^[0-9]+-[0-9]+\z"
 NUMBER_PATTERN = r"^[0-9]+\.?[0-9]*\z"
 
@@ -34,7 +34,8 @@ def decimal_number(col: Column | str, nan: bool = True) -> Column:
     With ``nan=True`` the text ``nan`` (any case) reads as NaN.
     """
     s = _strip_space(_col(col).cast("string"))
-    value = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    number = s.try_cast("double")
+    value = F.when(s.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
     if nan:
         value = value.when(F.lower(s) == "nan", F.lit(float("nan")))
     return value
@@ -51,11 +52,7 @@ def weight_kg(col: Column | str) -> Column:
     A column that is already numeric passes through as a double, so refining a refined
     zone again keeps its weights.
     """
-    c = _col(col)
-    lo = F.regexp_extract(c, r"^([0-9]+)-", 1).try_cast("double")
-    hi = F.regexp_extract(c, r"-([0-9]+)\z", 1).try_cast("double")
-    return (
-        F.when(c.rlike(RANGE_PATTERN), (lo + hi) / 2)
-        .when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-    )
-
+    # A plain number is a range whose two ends are the same text.
+    ends = F.split(_col(col).cast("string"), "-")
+    middle = (F.get(ends, F.lit(0)).try_cast("double") + F.element_at(ends, -1).try_cast("double")) / 2
+    return F.when(_col(col).cast("string").rlike(f"{RANGE_PATTERN}|{NUMBER_PATTERN}") & (middle < float("inf")), middle)

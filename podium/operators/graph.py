@@ -30,7 +30,6 @@ def connected_components(
     memberships: DataFrame,
     node: str = "node",
     group: str = "group",
-    max_rounds: int = 200,
     jumps: int = 2,
 ) -> DataFrame:
     """Label every node with the least node id of its connected component.
@@ -38,12 +37,13 @@ def connected_components(
     ``nodes`` holds one column ``node`` (distinct ids); ``memberships`` holds (``node``,
     ``group``) pairs whose nodes are among ``nodes``. Two nodes are connected when a chain of
     shared groups links them.
+    Labels only fall, so rounds go on until none changes.
     Each round jumps ``jumps`` times through the labels it has just stepped. Returns (``node``,
     ``component_id``, ``component_size``).
     """
     links = cut_lineage(memberships.select(node, group).distinct())
     labels = cut_lineage(links.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
+    while True:
         group_label = links.join(labels, on=node).groupBy(group).agg(F.min("label").alias("glabel"))
         offered = links.join(group_label, on=group).groupBy(node).agg(F.min("glabel").alias("offer"))
         stepped = cut_lineage(
@@ -62,8 +62,6 @@ def connected_components(
         labels = updated.drop("changed")
         if n_changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     every = nodes.select(node).distinct().join(labels, on=node, how="left").select(
         node, F.coalesce(F.col("label"), F.col(node)).alias("label")
     )

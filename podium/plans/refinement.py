@@ -109,7 +109,7 @@ def pos_status_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     digits = pos.rlike(r"^[0-9]+\z")
     tied = pos.rlike(r"^=[0-9]+\z")
     status = pos.isin("dns", "dnf", "ac", "dq")
-    place = F.when(digits, pos.try_cast("int")).when(tied, F.substring(pos, 2, 1 << 20).try_cast("int"))
+    place = F.when(digits, pos.try_cast("int")).when(tied, F.ltrim(pos, F.lit("=")).try_cast("int"))
     return silver.select(
         "result_id",
         "athlete_id",

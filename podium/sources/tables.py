@@ -2,38 +2,33 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path of a table for a file stream: a pattern that finds one file or a folder of parts."""
+    return table_path(folder, name)[:-1] + "[t]"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over every core when its scan yields fewer splits than the cluster has.
-
-    A table written as a few large row groups reads as a few tasks, so all narrow work before
-    the first shuffle (text cleaning, parsing, decoding) would run on a few cores. A
-    round-robin repartition fixes that for the price of one shuffle of the scanned rows. A
-    large table already has at least one split per core and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read an exported table. Filters and projections applied later reach the Parquet scan."""
+    return spark.read.parquet(table_path(folder, name))
 
-def read_table(spark: SparkSession, folder: str, name: str, parallel: bool = False) -> DataFrame:
-    """Read an exported table; with ``parallel`` spread it over all cores (see ``spread``).
 
-    Filters and projections applied later still reach the Parquet scan. Spreading pays only
-    for heavy per-row work with no shuffle after it: where an aggregation, dedupe or join
-    follows, its map-side stage already runs in the scan tasks and the shuffle that follows
-    spreads the rows, so a round-robin repartition would move every row twice.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if parallel else df
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if nothing has been written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _same_path(a: str, b: str) -> bool:

@@ -19,7 +19,7 @@ from podium.plans.refinement import PREPARE_BIO_DIMENSION_SQL
 from podium.schemas import EVENTS_SCHEMA, LANDING_SCHEMA, MEDALS, RESULTS_SCHEMA, STREAM_KEYS, TABLE_SCHEMAS
 from podium.sources.landing import parse_records, split_records
 from podium.sources.messages import open_message_stream
-from podium.sources.tables import read_table
+from podium.sources.tables import read_table, stream_path
 from podium.streaming.sinks import EpochTable, TopicSink, UpsertTable, fan_out
 from podium.streaming.stats import run_to_end, start, stats_stream
 from podium.workspace import new_run_folder
@@ -30,7 +30,7 @@ RESULT_FIELDS = RESULTS_SCHEMA.fieldNames()
 def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The result message log of ``tables_dir`` read as a stream from its first message."""
     return open_message_stream(
-        spark, tables_dir, file_glob="result_messages.parquet", max_files_per_trigger=max_files_per_trigger
+        spark, stream_path(tables_dir, "result_messages"), max_files_per_trigger=max_files_per_trigger
     )
 
 
@@ -111,7 +111,7 @@ def stream_live_dimension(spark: SparkSession, tables_dir: str, work_dir: str |
 def stream_events_by_segment(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Events per customer segment over the events table read as a stream."""
     root = work_dir or new_run_folder(spark, "stream-segments")
-    events = spark.readStream.schema(EVENTS_SCHEMA).option("pathGlobFilter", "events.parquet").parquet(tables_dir)
+    events = spark.readStream.schema(EVENTS_SCHEMA).parquet(stream_path(tables_dir, "events"))
     cust = read_table(spark, tables_dir, "customer").select(F.col("c_custkey").alias("user_id"), "c_mktsegment")
     stats = events.join(cust, on="user_id", how="inner").groupBy("c_mktsegment").agg(
         F.count(F.lit(1)).alias("n_events"), F.avg("value").alias("avg_value")
@@ -212,8 +212,9 @@ def stream_decode_quarantine(spark: SparkSession, tables_dir: str, work_dir: str
     """Messages that cannot be decoded, set aside in their own table."""
     root = work_dir or new_run_folder(spark, "stream-quarantine")
     table = EpochTable(f"{root}/quarantine")
-    run_to_end(start(quarantine_rows(message_stream(spark, tables_dir)), fan_out(table), f"{root}/checkpoint", mode="append"))
-    return table.read(spark).drop("epoch_id")
+    bad = quarantine_rows(message_stream(spark, tables_dir))
+    run_to_end(start(bad, fan_out(table), f"{root}/checkpoint", mode="append"))
+    return table.read(spark, bad.schema).drop("epoch_id")
 
 
 def messages_to_bronze_sinks(root: str) -> tuple[EpochTable, EpochTable]:
@@ -224,8 +225,9 @@ def stream_messages_to_bronze(spark: SparkSession, tables_dir: str, work_dir: st
     """Every decodable message landed once as a typed bronze row; the rest quarantined."""
     root = work_dir or new_run_folder(spark, "stream-bronze")
     bronze, quarantine = messages_to_bronze_sinks(root)
-    run_to_end(start(message_stream(spark, tables_dir), fan_out(bronze, quarantine), f"{root}/checkpoint", mode="append"))
-    return bronze.read(spark).drop("epoch_id")
+    messages = message_stream(spark, tables_dir)
+    run_to_end(start(messages, fan_out(bronze, quarantine), f"{root}/checkpoint", mode="append"))
+    return bronze.read(spark, bronze_rows(messages).schema).drop("epoch_id")
 
 
 def silver_stream(messages: DataFrame) -> DataFrame:
@@ -246,8 +248,9 @@ def stream_silver_results(spark: SparkSession, tables_dir: str, work_dir: str |
     """Silver results built from the message stream, new distinct rows appended per trigger."""
     root = work_dir or new_run_folder(spark, "stream-silver")
     table = EpochTable(f"{root}/silver/athlete_event_results")
-    run_to_end(start(silver_stream(message_stream(spark, tables_dir)), fan_out(table), f"{root}/checkpoint", mode="append"))
-    return table.read(spark).drop("epoch_id")
+    rows = silver_stream(message_stream(spark, tables_dir))
+    run_to_end(start(rows, fan_out(table), f"{root}/checkpoint", mode="append"))
+    return table.read(spark, rows.schema).drop("epoch_id")
 
 
 def landing_sinks(root: str):
@@ -301,7 +304,7 @@ def run_landing_stream(spark: SparkSession, records: DataFrame, root: str) -> Da
 def stream_landing_to_bronze(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Landed CSV files ingested as a file stream into both bronze zones, each file once."""
     root = work_dir or new_run_folder(spark, "stream-landing")
-    return run_landing_stream(spark, landing_stream(spark, tables_dir, file_glob="landing_csv.parquet"), root)
+    return run_landing_stream(spark, landing_stream(spark, stream_path(tables_dir, "landing_csv")), root)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

@@ -15,13 +15,16 @@ first attempt wrote instead of adding to it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from podium.functions.codec import encode_row
 from podium.operators.joins import null_safe_join
+from podium.sources.tables import read_if_written
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -71,15 +74,19 @@ class EpochTable:
             .parquet(self.path)
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows written so far, with their ``epoch_id``."""
-        return spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """All rows written so far, with their ``epoch_id``.
+
+        ``schema``, that of the rows, allows reading a table that has got none yet.
+        """
+        rows = read_if_written(spark, self.path) if schema else spark.read.parquet(self.path)
+        return rows if rows is not None else spark.createDataFrame([], schema).withColumn("epoch_id", F.lit(None).cast("long"))
 
-    def latest(self, spark: SparkSession) -> DataFrame:
+    def latest(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Rows of the greatest epoch (the last complete snapshot), without ``epoch_id``."""
-        rows = self.read(spark)
-        last = rows.agg(F.max("epoch_id").alias("__m"))
-        return rows.join(last, rows["epoch_id"] == last["__m"]).drop("__m", "epoch_id")
+        rows = self.read(spark, schema)
+        last = rows.agg(F.max("epoch_id")).first()[0]  # read from the partition names alone
+        return rows.filter(F.col("epoch_id") == F.lit(last)).drop("epoch_id")
 
 
 class TopicSink:
@@ -110,26 +117,30 @@ class JdbcTable:
 
     Connection settings (url, dbtable, user, password, driver) come from the caller. The epoch
     is written from one partition, so the JDBC writer commits it in one transaction; an epoch
-    already present in the table (a replay after a failure) is skipped.
+    already present in the table (a replay after a failure) is skipped. Epochs count from 0 for each
+    checkpoint, so every row carries ``run_id``: give each checkpoint a number of its own.
     """
 
-    def __init__(self, options: Mapping[str, str]):
+    def __init__(self, options: Mapping[str, str], run_id: int = 0):
         self.options = dict(options)
+        self.run_id = run_id
 
     def stored_max_epoch(self, spark: SparkSession) -> int:
-        """Greatest epoch already in the table (computed by the database), -1 if none."""
+        """Greatest epoch of this run already in the table (computed by the database), -1 if none."""
         opts = {k: v for k, v in self.options.items() if k != "createTableColumnTypes"}
         try:
             stored = spark.read.format("jdbc").options(**opts).option("pushDownAggregate", "true").load()
-            row = stored.agg(F.max("epoch_id")).first()
-        except Exception:  # the table does not exist yet
-            return -1
+            row = stored.filter(F.col("run_id") == self.run_id).agg(F.max("epoch_id")).first()
+        except Exception as error:
+            if re.search(r"(?i)not exist|doesn't exist|invalid object name|not found", str(error)):
+                return -1  # the table is made by the first write
+            raise
         return -1 if row is None or row[0] is None else int(row[0])
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         if self.stored_max_epoch(df.sparkSession) >= epoch_id:
             return
-        _with_epoch(df, epoch_id).coalesce(1).write.format("jdbc").options(**self.options).mode("append").save()
+        _with_epoch(df, epoch_id).withColumn("run_id", F.lit(self.run_id)).coalesce(1).write.format("jdbc").options(**self.options).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         opts = {k: v for k, v in self.options.items() if k != "createTableColumnTypes"}
@@ -148,16 +159,10 @@ class UpsertTable:
         self.path = path
         self.keys = list(keys)
 
-    def _versions(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception:  # nothing written yet
-            return None
-
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         merged = df
-        versions = self._versions(spark)
+        versions = read_if_written(spark, self.path)
         if versions is not None:
             prev = versions.filter(F.col(VERSION) < epoch_id).agg(F.max(VERSION)).first()[0]
             if prev is not None:

@@ -93,3 +93,23 @@ def test_decode_json_field_rules(spark, ansi):
     for r in got[3:5]:
         assert all(v is None for v in r.asDict().values())
     assert got[5]["edition_id"] is None and got[5]["athlete_id"] is None
+
+
+def test_only_one_whole_json_object_counts(spark, ansi):
+    # made-up messages for the test
+    vals = ["{'a': 1}", '{"a": 1} tail', '{"a": 1} {"b": 2}', '{"a": 1},{"b": 2}', ' {"a": 1} ']
+    assert one_col(spark, vals, is_json_object) == [False, False, False, False, True]
+    broken = spark.createDataFrame([(bytearray(b'{"a": "\xff"}'),)], "v binary")
+    assert not broken.select(is_json_object(F.col("v").cast("string"))).first()[0]
+
+
+def test_text_fields_take_json_strings_only(spark, ansi):
+    # made-up messages for the test
+    vals = ['{"sport": "judo"}', '{"sport": 5}', '{"sport": {"a": 1}}', '{"sport": true}', "{'sport': 'judo'}"]
+    got = one_col(spark, vals, lambda c: decode_json(F.col(c) if isinstance(c, str) else c, RESULTS_SCHEMA)["sport"])
+    assert got == ["judo", None, None, None, None]
+
+
+def test_infinite_measures_are_no_numbers(spark, ansi):
+    assert one_col(spark, ["1e999", "-1e999", "1e3"], decimal_number) == [None, None, 1000.0]
+    assert one_col(spark, ["9" * 400, "63-70", "70."], weight_kg) == [None, 66.5, 70.0]

@@ -6,6 +6,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from podium.plans.landing import land_csv_inferred, merge_updates
 from podium.schemas import BIO_SCHEMA, LANDING_SCHEMA, RESULTS_SCHEMA
 from podium.sources.landing import misfit_records, parse_landed, split_records, well_formed
 
@@ -55,3 +56,25 @@ def test_misfit_records(spark):
     assert got == [("b.csv", 2, 1, 3), ("b.csv", 4, 4, 3)]
     ok = well_formed(parse_landed(files_df(spark), "athlete_bio", BIO_SCHEMA))
     assert ok.filter(F.col("file_name") == "b.csv").count() == 2
+
+
+def test_a_quote_opens_a_field_only_at_its_start(spark):
+    content = 'a,b,c\n1,5" tall,x\n2,"q, ""r""",y\n3,6" or 7",\n,,\n4,z,"l1\nl2"\n'
+    files = spark.createDataFrame([("f.csv", "athlete_bio", content, dt.datetime(2026, 8, 1))], LANDING_SCHEMA)
+    got = [[x or "" for x in r.fields] for r in split_records(files).orderBy("record_no").collect()]
+    assert got == python_records(content)[1]
+
+
+def test_inferred_landing_keeps_every_record_of_both_tables(spark, scratch):
+    files_df(spark).write.parquet(f"{scratch}/landing_csv.parquet")
+    got = {r.table_name: r["count"] for r in land_csv_inferred(spark, scratch).groupBy("table_name").count().collect()}
+    wanted = {t: sum(len(python_records(c)[1]) for _, u, c in FILES if u == t) for t in got}
+    assert got == wanted and len(got) == 2
+
+
+def test_merge_without_landed_files_can_be_repeated(spark, scratch):
+    base = spark.createDataFrame([(1, "Ada")], "athlete_id long, name string")
+    base = base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in BIO_SCHEMA])
+    none = spark.createDataFrame([], LANDING_SCHEMA)
+    for _ in range(2):
+        assert [r.name for r in merge_updates(spark, base, none, f"{scratch}/bio").collect()] == ["ada"]

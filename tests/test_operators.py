@@ -14,7 +14,6 @@ from podium.operators.regression import fit_line
 from podium.operators.stats import group_stats, paired_stats
 from podium.plans.messages import late_messages
 from podium.schemas import BIO_SCHEMA
-from podium.sources.tables import read_table
 
 import pytest
 
@@ -161,12 +160,3 @@ def test_late_messages_matches_brute_force(spark):
         if prev and max(prev) > ts:
             expected[(p, off)] = int((max(prev) - ts).total_seconds() * 1_000_000)
     assert got == expected
-
-
-def test_read_table_keeps_the_scan_unless_asked_to_spread(spark, scratch):
-    spark.range(1000).coalesce(1).write.parquet(f"{scratch}/one.parquet")
-    plain = read_table(spark, scratch, "one")
-    spread_out = read_table(spark, scratch, "one", parallel=True)
-    assert plain.rdd.getNumPartitions() == 1
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from podium.schemas import MESSAGE_SCHEMA
 from podium.sources.messages import open_message_stream
-from podium.streaming.jobs import StatsRun, dedupe_stream, silver_stream
+from podium.streaming.jobs import StatsRun, dedupe_stream, silver_stream, stream_decode_quarantine
 from podium.streaming.sinks import EpochTable, JdbcTable, UpsertTable, fan_out
 from podium.streaming.stats import run_to_end, start
 from tests.support import rows
@@ -119,6 +119,8 @@ def test_jdbc_table_skips_replayed_epoch(spark, scratch):
     sink(df, 1)
     got = sorted((r["epoch_id"], r["sport"]) for r in sink.read(spark).collect())
     assert got == [(0, "judo"), (1, "judo")]
+    JdbcTable(opts, run_id=1)(df, 0)  # a new checkpoint starts again from epoch 0
+    assert sink.read(spark).count() == 3
 
 
 def test_fan_out_skips_empty_batches(spark, scratch):
@@ -141,3 +143,14 @@ def test_dedupe_and_silver_streams_hold_across_triggers(spark, scratch):
     got = silver.read(spark).drop("epoch_id")
     assert got.count() == got.distinct().count()
     assert got.filter(F.col("sport") == "judo").count() > 0
+
+
+def test_a_table_of_many_parts_streams_like_one_file(spark, scratch):
+    # made-up messages for the test
+    values = ['{"sport": "judo"}', "k=v", None, '{"sport": "golf"} x']
+    now = dt.datetime(2026, 8, 1)
+    log = spark.createDataFrame([(None, v and bytearray(v.encode()), "t", 0, i, now, 0) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    log.repartition(3).write.parquet(f"{scratch}/parts/result_messages.parquet")
+    assert sorted(r.offset for r in stream_decode_quarantine(spark, f"{scratch}/parts", f"{scratch}/a").collect()) == [1, 2, 3]
+    log.limit(1).write.parquet(f"{scratch}/good/result_messages.parquet")
+    assert stream_decode_quarantine(spark, f"{scratch}/good", f"{scratch}/b").collect() == []
