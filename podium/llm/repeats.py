@@ -4,7 +4,7 @@ Suffix arrays find repeated strings wherever they begin, but only within one arr
 strings together, every window of ``length`` bytes is assigned an anchor: the stretch inside it with
 the least hash. Equal windows have equal anchors, so all windows of an anchor, a short segment of
 text, are sent to the same place. Anchors that stand once are dropped there, and segments that are
-wholly equal are settled at once. The rest, segments with a common anchor and different
+wholly equal are settled at once, within a block of texts before anything is sent. The rest, segments with a common anchor and different
 surroundings, are joined into texts of bounded size; a suffix array of each and the prefixes that
 neighbours share tell which windows stand earlier.
 """
@@ -25,7 +25,7 @@ from podium.workspace import cut_lineage
 
 ANCHOR = 40
 #: A segment: its anchor's hash, its own hash, its document, its first window and how many it has.
-SEGMENT = "anchor long, hash long, id long, key long, at long, n int"
+SEGMENT = "anchor long, hash long, id long, key long, at long, n int, settled boolean"
 
 
 def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -39,6 +39,17 @@ def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
+def later_copies(anchor: np.ndarray, own: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which segments stand after an equal one of the same block; places: id, key and position."""
+    order = np.lexsort((*places[::-1], own, anchor))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (anchor[order][1:] != anchor[order][:-1]) | (own[order][1:] != own[order][:-1])
+    first = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+    later = np.empty(len(order), bool)
+    later[order] = (places[:, order] != places[:, first]).any(0)
+    return later
+
+
 def _segments(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, "text"):
@@ -56,17 +67,22 @@ def _segments(length: int) -> Callable:
             start = np.flatnonzero(fresh)
             n = np.diff(np.append(np.cumsum(inside)[start] - 1, inside.sum()))
             own = mix(range_hash(prefix, start, start + n + length - 1) + (anchor[start] - start).astype(np.uint64))
-            of = pa.array(row[start])
+            of, own_anchor, at = pa.array(row[start]), hashes[anchor[start]], start - offsets[row[start]]
+            ids, keys = block.column("id").take(of), block.column("key").take(of)
+            settled = later_copies(own_anchor, own, np.stack([ids.to_numpy(), keys.to_numpy(), at]))
+            # Settled copies need no company: a hash of their place spreads them over all tasks.
+            apart = mix(keys.to_numpy().view(np.uint64) + mix(at.astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hashes[anchor[start]].view(np.int64)),
+                    pa.array(np.where(settled, apart, own_anchor).view(np.int64)),
                     pa.array(own.view(np.int64)),
-                    block.column("id").take(of),
-                    block.column("key").take(of),
-                    pa.array(start - offsets[row[start]]),
+                    ids,
+                    keys,
+                    pa.array(at),
                     pa.array(n.astype(np.int32)),
+                    pa.array(settled),
                 ],
-                ["anchor", "hash", "id", "key", "at", "n"],
+                ["anchor", "hash", "id", "key", "at", "n", "settled"],
             )
 
     return run
@@ -186,7 +202,7 @@ def without_repeats(
     shared = cut_lineage(
         segments.withColumns(
             {
-                "again": later,
+                "again": F.col("settled") | later,
                 "mixed": F.first("hash").over(whole) != F.last("hash").over(whole),
                 "crowded": F.count(F.lit(1)).over(whole) > crowded,
             }
