@@ -2,8 +2,8 @@
 
 A document is the set of its word shingles. Documents with equal sets form a class and only one of
 them takes part. Many universal hash minima are cut into bands; documents that agree on a band
-share a bucket. A bucket does not pair all its members: each is compared with the bucket's pivots,
-which are the same documents in most bands, so a large group of near copies costs a few pairs per
+share a bucket. A bucket does not pair all its members: each is compared with the bucket's pivot,
+which is the same document in most bands, so a large group of near copies costs a few pairs per
 member. Pairs are checked on their signatures and then on the full sets, and linked documents are
 gathered into components. Buckets that still hold several components are searched again for the
 pairs between these, less those that a count of shared shingles rules out, so no link is lost.
@@ -98,18 +98,21 @@ def _similar_signatures(least: int) -> Callable:
     return run
 
 
-def _confirmed(size: int, percent: int) -> Callable:
+def _shingle_lists(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in row_blocks(batches, "ta", 1 << 19):
-            keep = []
-            for x, y in zip(shingle_sets(b.column("ta"), size), shingle_sets(b.column("tb"), size)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield b.select(["a", "b"]).filter(pa.array(keep))
+        for b in row_blocks(batches, "text", 1 << 19):
+            sets = [pa.array(s.view(np.int64)) for s in shingle_sets(b.column("text"), size)]
+            ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([b.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(sets))], ["id", "shingles"])
 
     return run
 
 
+def _full_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(``id``, ``shingles``) of the documents that ``ids`` names."""
+    return cut_lineage(texts.join(ids, "id", "left_semi").mapInArrow(_shingle_lists(size), "id long, shingles array<long>"))
+
+
 def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose signatures and then whose full shingle sets are similar enough."""
     mean = BANDS * ROWS * percent / 100
@@ -117,20 +120,40 @@ def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, p
     sa, sb = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
     likely = cut_lineage(pairs.join(sa, "a").join(sb, "b").select("a", "b", "sa", "sb").mapInArrow(_similar_signatures(least), pairs.select("a", "b").schema))
     wanted = likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id"))).distinct()
-    held = cut_lineage(texts.join(wanted, "id", "left_semi"))
-    ta, tb = (held.select(F.col("id").alias(c), F.col("text").alias(f"t{c}")) for c in "ab")
-    full = likely.join(ta, "a").join(tb, "b").select("a", "b", "ta", "tb")
-    return cut_lineage(full.mapInArrow(_confirmed(size, percent), likely.schema))
+    sets = _full_sets(texts, wanted, size)
+    # Compared row by row: a long pivot stands in many pairs, and a batch of these would not fit in memory.
+    xa, xb = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"x{c}")) for c in "ab")
+    met = likely.join(xa, "a").join(xb, "b").select("a", "b", (F.size("xa") + F.size("xb")).alias("total"), F.size(F.array_intersect("xa", "xb")).alias("both"))
+    return cut_lineage(met.filter((F.col("both") > 0) & (100 * F.col("both") >= percent * (F.col("total") - F.col("both")))).select("a", "b"))
 
 
-def _shared_shingles(size: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in row_blocks(batches, "text", 1 << 19):
-            sets = shingle_sets(b.column("text"), size)
-            at = np.repeat(np.arange(b.num_rows), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([b.column("id").take(pa.array(at)), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+def _several_components(members: DataFrame) -> DataFrame:
+    """The rows of buckets whose members lie in more than one component."""
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return members.join(mixed.select("band"), "band", "left_semi")
 
-    return run
+
+def _untried_pairs(members: DataFrame, least: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) from one bucket and two components that may still be similar enough.
+
+    Documents are looked at beside all others whose buckets have the same pivot. A shingle that only
+    one of these holds is shared with none of them, which bounds every overlap within the bucket.
+    """
+    beside = members.select("id", "pivot").distinct()
+    spread = _full_sets(texts, beside, size).join(beside, "id").select("id", "pivot", F.explode("shingles").alias("shingle"))
+    alone = (
+        spread.groupBy("pivot", "shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last")
+        .groupBy("pivot", "id").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    # An id with several texts is bounded by its sizes only.
+    sizes = least.groupBy("id").agg(F.min("n").alias("n"), F.max("n").alias("most"), F.count(F.lit(1)).alias("texts"))
+    shared = F.when(F.col("texts") > 1, F.col("most")).otherwise(F.col("n") - F.coalesce("alone", F.lit(0)))
+    bounded = members.join(sizes, "id").join(alone, ["pivot", "id"], "left").select("band", "id", "component", "n", shared.alias("shared"))
+    side = cut_lineage(_several_components(cut_lineage(bounded.filter(F.col("shared") * 100 >= F.col("n") * percent))))
+    x, y = (side.select("band", *[F.col(c).alias(c + k) for c in ("id", "component", "n", "shared")]) for k in "xy")
+    possible = (100 + percent) * F.least("sharedx", "sharedy") >= percent * (F.col("nx") + F.col("ny"))
+    pairs = x.join(y, (x.band == y.band) & (F.col("idx") < F.col("idy")) & (F.col("componentx") != F.col("componenty")) & possible)
+    return pairs.select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -153,40 +176,24 @@ def near_duplicates(
     classes = some.groupBy("n", "key", "more").agg(F.min("id").alias("rep"))
     least = cut_lineage(some.join(classes, (some.id == classes.rep) & (some.key == classes.key) & (some.more == classes.more), "left_semi").dropDuplicates(["id", "key"]))
 
-    # Buckets of two and more, each member with the two pivots of its bucket.
+    # Buckets of two and more. The pivot is the member that meets most others over all bands, which
+    # is the document that the copies of a group stay closest to.
     bucketed = least.select("id", F.explode("bands").alias("band"))
-    rank = F.xxhash64("id")
-    pivots = bucketed.groupBy("band").agg(F.min_by("id", rank).alias("p"), F.max_by("id", rank).alias("q")).filter("p <> q")
-    buckets = cut_lineage(bucketed.join(pivots, "band"))
-    pairs = (
-        buckets.select("id", F.explode(F.array("p", "q")).alias("pivot"))
-        .filter("id <> pivot")
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        .distinct()
-    )
+    crowded = bucketed.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    met = cut_lineage(bucketed.join(crowded, "band"))
+    rank = met.groupBy("id").agg(F.struct(F.sum("members"), F.xxhash64("id")).alias("rank"))
+    pivots = met.join(rank, "id").groupBy("band").agg(F.max_by("id", "rank").alias("pivot"))
+    buckets = cut_lineage(met.select("band", "id").join(pivots, "band"))
+    pairs = buckets.filter("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     pairs = cut_lineage(pairs)
     links = _confirm(pairs, least, texts, shingle_words, percent)
     components = cut_lineage(star_components(links))
 
     # Buckets that hold several components: their pairs between components are still to be tried.
     label = components.select(F.col("node").alias("id"), "component")
-    labelled = buckets.select("band", "id").join(label, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_ = cut_lineage(labelled.join(mixed.select("band"), "band", "left_semi"))
-    # A shingle that no other open document has cannot be shared, which bounds every overlap.
-    spread = texts.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(_shared_shingles(shingle_words), "id long, shingle long")
-    spread = cut_lineage(spread.distinct())
-    common = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1").select("shingle")
-    shared = spread.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
-    sizes = cut_lineage(
-        shared.join(least.groupBy("id").agg(F.min("n").alias("n")), "id").filter(F.col("shared") * 100 >= F.col("n") * percent)
-    )
-    side = cut_lineage(open_.join(sizes, "id"))
-    x, y = (side.select("band", *[F.col(c).alias(c + k) for c in ("id", "component", "n", "shared")]) for k in "xy")
-    possible = (100 + percent) * F.least("sharedx", "sharedy") >= percent * (F.col("nx") + F.col("ny"))
-    rest = x.join(y, (x.band == y.band) & (F.col("idx") < F.col("idy")) & (F.col("componentx") != F.col("componenty")) & possible)
-    rest = rest.select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    found = _confirm(cut_lineage(rest), least, texts, shingle_words, percent)
+    labelled = buckets.join(label, "id", "left").select("band", "pivot", "id", F.coalesce("component", "id").alias("component"))
+    rest = _untried_pairs(cut_lineage(_several_components(labelled)), least, texts, shingle_words, percent)
+    found = _confirm(cut_lineage(rest.join(pairs, ["a", "b"], "left_anti")), least, texts, shingle_words, percent)
     if not found.isEmpty():
         components = cut_lineage(star_components(links.union(found)))
 
