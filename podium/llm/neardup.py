@@ -110,7 +110,8 @@ def _shingle_lists(size: int) -> Callable:
 
 def _full_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """(``id``, ``shingles``) of the documents that ``ids`` names."""
-    return cut_lineage(texts.join(ids, "id", "left_semi").mapInArrow(_shingle_lists(size), "id long, shingles array<long>"))
+    named = cut_lineage(ids.select("id").distinct())  # of known size, so that few ids need no shuffle of the texts
+    return cut_lineage(texts.join(named, "id", "left_semi").mapInArrow(_shingle_lists(size), "id long, shingles array<long>"))
 
 
 def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -119,7 +120,7 @@ def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, p
     least = int(mean - 6 * (mean * (1 - percent / 100)) ** 0.5)  # six standard deviations below
     sa, sb = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
     likely = cut_lineage(pairs.join(sa, "a").join(sb, "b").select("a", "b", "sa", "sb").mapInArrow(_similar_signatures(least), pairs.select("a", "b").schema))
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id"))).distinct()
+    wanted = likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id")))
     sets = _full_sets(texts, wanted, size)
     # Compared row by row: a long pivot stands in many pairs, and a batch of these would not fit in memory.
     xa, xb = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"x{c}")) for c in "ab")
