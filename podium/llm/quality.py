@@ -140,6 +140,19 @@ class AttentionModel:
         return {"W": x.T @ (dh * (1 - h * h)), "V": h.T @ dv, "U": h.T @ du, "a": (ds[:, None] * v * u).sum(0), "c": z.T @ d, "b": d.sum(keepdims=True)}
 
 
+def labelled_sample(labelled: DataFrame, label_col: str, id_col: str, text_col: str, max_documents: int) -> DataFrame:
+    """(``label``, ``text``) of the ``max_documents`` labelled rows whose ids have the least hashes.
+
+    The greatest of these hashes is found without the texts, so that only chosen texts are moved.
+    """
+    draw = F.xxhash64(F.col(id_col))
+    rows = labelled.filter(F.col(label_col).isNotNull())
+    last = rows.select(draw.alias("draw")).orderBy("draw").limit(max_documents).agg(F.max("draw")).first()[0]
+    chosen = rows.filter(draw <= F.lit(last).cast("long"))
+    chosen = chosen.select(F.col(label_col).cast("float").alias("label"), F.col(text_col).alias("text"), draw.alias("draw"))
+    return chosen.orderBy("draw", "text").limit(max_documents).select("label", "text")
+
+
 def train(labelled: DataFrame, label_col: str = "label", id_col: str = "doc_id", text_col: str = "text", max_documents: int = 4000) -> AttentionModel:
     """Fit the model on at most ``max_documents`` labelled texts, chosen by a hash of their ids.
 
@@ -153,13 +166,7 @@ def train(labelled: DataFrame, label_col: str = "label", id_col: str = "doc_id",
             packed = [x[a:b].astype(np.float16).tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([block.column("label"), pa.array(packed, pa.binary())], ["label", "bag"])
 
-    chosen = (
-        labelled.filter(F.col(label_col).isNotNull())
-        .select(F.col(label_col).cast("float").alias("label"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("draw"))
-        .orderBy("draw", "text")
-        .limit(max_documents)
-        .select("label", "text")
-    )
+    chosen = labelled_sample(labelled, label_col, id_col, text_col, max_documents)
     bags = chosen.mapInArrow(encode, "label float, bag binary").collect()
     model = AttentionModel()
     if not bags:
