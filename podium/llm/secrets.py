@@ -1,7 +1,7 @@
 """Credentials in texts: candidate strings judged by a random forest.
 
-Any long unbroken string with a digit in it may be a credential, and most are not: card and phone
-numbers, file names, digests, identifiers. A forest over the candidate's length, its transitions
+Any long unbroken string with a digit in it may be a credential, and so may whatever is assigned to a
+credential's name. Most are none: card and phone numbers, file names, digests, identifiers. A forest over the candidate's length, its transitions
 between kinds of characters, the share that dictionary words cover, the path or address it stands in
 and the words beside it removes these false positives.
 """
@@ -17,6 +17,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from podium.llm.text import row_blocks, text_bytes
 from podium.sources.tables import read_table
@@ -25,7 +26,7 @@ from podium.workspace import cut_lineage
 LEAST_LENGTH = 12
 MASK = "[secret]"
 
-_KIND = np.zeros(256, np.int64)  # 0: cannot stand in a candidate
+_KIND = np.zeros(256, np.int64)  # 0: cannot stand in an unbroken run
 for _k, _chars in enumerate(["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "+/_-"]):
     _KIND[[ord(c) for c in _chars]] = _k + 1
 
@@ -37,15 +38,24 @@ NAME_WORDS = "user name file path image index data test example sample version r
 _WORD = re.compile(r"[^\W_]+")
 _LETTERS = re.compile(r"[A-Za-z]{4,}")
 
+#: How names of credentials end, and what may stand between such a name and its value.
+NAMES = r"(?:token|secret|passw(?:or)?d|passphrase|pwd|credential|auth(?:orization)?|(?:api|access|private|secret)[ _-]?key)s?"
+_SCHEME = r"(?:(?:bearer|basic|token)\s+)?"
+_ASSIGNED = rf"(?i){NAMES}[\"'`]?\s*[=:]+>?\s*[\"'`]?{_SCHEME}$"
+_NAMED = re.compile(rf"(?i){NAMES}[\"'`]?\s*[=:]*\Z".encode())
+_VALUE = re.compile(
+    rf"""(?i)>?\s*(?:"{_SCHEME}((?:\\.|[^"\\\r\n])+)"|'{_SCHEME}((?:\\.|[^'\\\r\n])+)'|`{_SCHEME}([^`\r\n]+)`|["'`]?{_SCHEME}(\S*[^\s"'`,;)\]}}>]))""".encode()
+)
+
 
 def features(text: bytes, start: int, end: int, dictionary: frozenset[str]) -> list[float]:
     """Describe a candidate by its own characters and what stands around it."""
     own = text[start:end]
-    kind = _KIND[np.frombuffer(own, np.uint8)] - 1
-    moves = np.bincount(kind[:-1] * 4 + kind[1:], minlength=16) / max(len(own) - 1, 1)
+    kind = _KIND[np.frombuffer(own, np.uint8)]
+    moves = np.bincount(kind[:-1] * 5 + kind[1:], minlength=25) / max(len(own) - 1, 1)
     counts = np.bincount(np.frombuffer(own, np.uint8))
     share = counts[counts > 0] / len(own)
-    covered = sum(len(w) for w in _LETTERS.findall(own.decode()) if w.lower() in dictionary) / len(own)
+    covered = sum(len(w) for w in _LETTERS.findall(own.decode("utf-8", "ignore")) if w.lower() in dictionary) / len(own)
     before, after = text[max(0, start - 60) : start].decode("utf-8", "ignore"), text[end : end + 40].decode("utf-8", "ignore")
     near = [w.lower() for w in _WORD.findall(before)[-3:] + _WORD.findall(after)[:1]]
     return [
@@ -55,15 +65,31 @@ def features(text: bytes, start: int, end: int, dictionary: frozenset[str]) -> l
         covered,
         float(own.count(b"/")),
         float(before[-1:] in ("/", ".", "@", "\\", "#", "&") or after[:1] in ("@", "\\") or re.match(r"\.\w", after) is not None),
-        float(re.search(r"[=:]\s*[\"']?$", before) is not None),
+        float(re.search(rf"(?i)([=:]>?\s*[\"'`]?{_SCHEME}|\bbearer\s+)$", before) is not None),
         float(any(w in CREDENTIAL_WORDS.split() for w in near)),
         float(any(w in OTHER_WORDS.split() for w in near)),
     ]
 
 
+def _assigned(buf: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Byte ranges of the values that follow a credential's name and = or :."""
+    sign = (buf == ord("=")) | (buf == ord(":"))
+    last = np.flatnonzero(sign & ~np.append(sign[1:], False))
+    row = np.searchsorted(offsets, last, "right") - 1
+    text = memoryview(buf)
+    for at, low, high in zip(last.tolist(), offsets[row].tolist(), offsets[row + 1].tolist()):
+        if _NAMED.search(text, max(low, at - 32), at):
+            value = _VALUE.match(text, at + 1, high)
+            if value:
+                yield value.span(value.lastindex)
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", dictionary: str = NAME_WORDS) -> DataFrame:
-    """Strings that may be credentials: runs of at least ``LEAST_LENGTH`` letters, digits and +/_-
-    that hold a digit.
+    """Strings that may be credentials.
+
+    These are runs of at least ``LEAST_LENGTH`` letters, digits and +/_- that hold a digit, and the
+    quoted or unbroken value assigned to a credential's name, whatever its length and characters. A run
+    within such a value is a candidate of its own.
 
     Returns (``id``, ``start``, ``value``, ``before``, ``features``); ``start`` counts UTF-8 bytes.
     """
@@ -79,7 +105,8 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             end = np.flatnonzero(inside[1:-1] & (~inside[2:] | inside_row[1:])) + 1
             digits = np.concatenate([[0], np.cumsum(_KIND[buf] == 3)])
             keep = (end - start >= LEAST_LENGTH) & (digits[end] > digits[start])
-            start, end = start[keep], end[keep]
+            spans = sorted({*zip(start[keep].tolist(), end[keep].tolist()), *_assigned(buf, offsets)})
+            start, end = np.array(spans, np.int64).reshape(-1, 2).T
             row = np.searchsorted(offsets, start, "right") - 1
             out = []
             for r, a, b in zip(row.tolist(), start.tolist(), end.tolist()):
@@ -142,17 +169,38 @@ def secret_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return judge(found, forest).select(F.col("id").alias(id_col), "start", "value", "score", "secret")
 
 
+def _masked(text: str, found: list[dict]) -> str:
+    """Mask the found values in a text, and their repeats unless they could be ordinary words or numbers."""
+    raw, spans = text.encode(), []
+    for secret in found:
+        value = secret["value"].encode()
+        if raw.startswith(value, secret["start"]):
+            spans.append((secret["start"], secret["start"] + len(value)))
+        if len(value) >= LEAST_LENGTH:
+            spans += [m.span() for m in re.finditer(re.escape(value), raw)]
+        elif re.search(rb"\d", value) and re.search(rb"[A-Za-z]", value):
+            spans += [m.span() for m in re.finditer(rb"(?<![A-Za-z0-9])" + re.escape(value) + rb"(?![A-Za-z0-9])", raw)]
+    out, done = [], 0
+    for start, end in sorted(spans):
+        if start >= done:
+            out += [raw[done:start], MASK.encode()]
+        done = max(done, end)
+    return b"".join([*out, raw[done:]]).decode()
+
+
+@F.arrow_udf(StringType())
+def _mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+    return pa.array([_masked(t, f) if t and f else t for t, f in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+
+
 def mask_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace every string judged a secret by a mark; all rows and columns stay.
 
     Documents without findings, and null texts and ids, are returned as they are.
     """
-    # Longer values first, so that a secret within another leaves no rest.
-    values = F.transform(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False), lambda x: x["value"])
-    per_doc = findings.filter("secret").groupBy(F.col(id_col).alias("__found_in")).agg(values.alias("__secrets"))
+    per_doc = findings.filter("secret").groupBy(F.col(id_col).alias("__found_in")).agg(F.collect_set(F.struct("start", "value")).alias("__secrets"))
     joined = docs.join(per_doc, docs[id_col] == F.col("__found_in"), "left")
-    masked = F.aggregate("__secrets", docs[text_col], lambda text, value: F.replace(text, value, F.lit(MASK)))
-    return joined.select(*[F.when(F.col("__secrets").isNull(), docs[c]).otherwise(masked).alias(c) if c == text_col else docs[c] for c in docs.columns])
+    return joined.select(*[_mask(docs[c], F.col("__secrets")).alias(c) if c == text_col else docs[c] for c in docs.columns])
 
 
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,6 +130,25 @@ def test_secrets_are_masked_and_other_numbers_stay(spark):
     assert all(masked[i].text == f'word token = "{secrets.MASK}" and {card} end' for i, _, _, card in rows)
 
 
+def test_assigned_values_of_any_form_are_masked(spark):
+    # made-up credentials for the test
+    r = random.Random(5)
+    values = ['password = "P@ssw0rd!2024"', "pwd: S3cr3t.Pass.Word9", 'secret = "correcthorsebatterystaple"', "passwd=hé1!", "token='two words 7'"]
+    rows = [(i, f'see token = "{r.getrandbits(160):040x}" and {r.randrange(10**15, 10**16)} end', "", "") for i in range(60)]
+    docs = spark.createDataFrame([*rows, *[(100 + i, f"é word {v} word", "", "") for i, v in enumerate(values)]], SCHEMA)
+    found = secrets.secret_findings(docs)
+    masked = {m.doc_id: m.text for m in secrets.mask_secrets(docs, found).collect()}
+    expected = ['password = "[secret]"', "pwd: [secret]", 'secret = "[secret]"', "passwd=[secret]", "token='[secret]'"]
+    assert [masked[100 + i] for i in range(len(values))] == [f"é word {e} word" for e in expected]
+
+
+def test_a_short_secret_leaves_other_words_alone(spark):
+    # a made-up credential for the test
+    docs = spark.createDataFrame([(1, "a cat, pwd=a", "", "")], SCHEMA)
+    found = spark.createDataFrame([(1, 11, "a", True)], "doc_id long, start long, value string, secret boolean")
+    assert secrets.mask_secrets(docs, found).first().text == "a cat, pwd=[secret]"
+
+
 def test_classifiers_learn_and_take_empty_tables(spark):
     good, bad = made_up(60, 40, 5), [t.upper().replace(" ", "!! ") for t in made_up(60, 40, 6)]
     rows = [(i, t, float(i < 60)) for i, t in enumerate(good + bad)]
