@@ -42,6 +42,7 @@ _LETTERS = re.compile(r"[A-Za-z]{4,}")
 NAMES = r"(?:token|secret|passw(?:or)?d|passphrase|pwd|credential|auth(?:orization)?|(?:api|access|private|secret)[ _-]?key)s?"
 _SCHEME = r"(?:(?:bearer|basic|token)\s+)?"
 _ASSIGNED = rf"(?i){NAMES}[\"'`]?\s*[=:]+>?\s*[\"'`]?{_SCHEME}$"
+_PLACEHOLDERS = r"none|null|nil|true|false|str|string|bytes|text|optional|required|changeme|x{3,}|\*{3,}|\.{3}|<[^<>]*>|\$\{?\w+\}?|\{\{.*\}\}|%\w+%|os\.(environ|getenv)\b.*|process\.env\b.*|the|an?|is|are|be|to|of|in|on|for|and|or|it|this|that|you|your|we|if|not|no|yes"
 _NAMED = re.compile(rf"(?i){NAMES}[\"'`]?\s*[=:]*\Z".encode())
 _VALUE = re.compile(
     rf"""(?i)>?\s*(?:"{_SCHEME}((?:\\.|[^"\\\r\n])+)"|'{_SCHEME}((?:\\.|[^'\\\r\n])+)'|`{_SCHEME}([^`\r\n]+)`|["'`]?{_SCHEME}(\S*[^\s"'`,;)\]}}>]))""".encode()
@@ -129,30 +130,40 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, start long, value string, before string, features array<double>")
 
 
-def issued_or_assigned(value: Column, before: Column) -> Column:
-    """Label findings by public credential formats and by assignment to a credential's name."""
+def known_label(value: Column, before: Column) -> Column:
+    """Label findings that are surely credentials (1) or surely harmless (0); all others get null.
+
+    Credentials have a public format, are assigned to a credential's name or follow "Bearer". Harmless
+    are placeholders and plain function words, card and phone numbers, digests named as such, and paths.
+    """
     issued = value.rlike(r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$|^[sr]k_live_[0-9A-Za-z]{16,}$")
-    assigned = before.rlike(r"(?i)(token|secret|passw(or)?d|pwd|api[_-]?key|auth|credential)s?[\"']?\s*[=:]\s*[\"']?$")
-    return (issued | assigned).cast("double")
+    assigned = before.rlike(_ASSIGNED) | before.rlike(r"(?i)\bbearer\s+$")
+    placeholder = value.rlike(rf"(?i)^({_PLACEHOLDERS})$")
+    word = value.rlike(r"^\p{L}+$")  # may be a password or prose
+    number = value.rlike(r"^[0-9][0-9/_+-]*$")
+    digest = value.rlike(r"^[0-9a-fA-F]{32,128}$") & before.rlike(r"(?i)(md5|sha-?[0-9]*|digest|checksum|hash|commit|revision)[\"'`]?\s*[=:]?\s*[\"'`]?$")
+    path = (value.rlike("^/[^/]+/") | before.rlike(r"(^|[\s\"'`(=<])([a-z]+://|www\.|[.~]{0,2}/|[A-Za-z]:\\)\S*$")) & ~value.rlike("[A-Za-z0-9+_-]{20}")
+    return F.when(placeholder, 0.0).when(issued, 1.0).when(assigned & ~word, 1.0).when(~assigned & (number | digest | path), 0.0)
 
 
 def train(findings: DataFrame, label_col: str = "label", trees: int = 30, depth: int = 8) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled candidates; rows with a null label are left out.
 
-    Returns None where no candidate is labelled: without examples nothing is called a secret.
+    Returns None unless there are examples of both kinds.
     """
     rows = findings.filter(F.col(label_col).isNotNull()).select(F.col(label_col).cast("double").alias("label"), array_to_vector("features").alias("vector"))
-    if rows.isEmpty():
+    if rows.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=19).fit(rows)
 
 
-def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """Add each candidate's ``score`` (0 to 1) and ``secret``, true from 0.5 on."""
+def judge(found: DataFrame, forest: RandomForestClassificationModel | None, label_col: str = "label") -> DataFrame:
+    """Add each candidate's ``score`` (0 to 1) and ``secret``, true from 0.5 on.
+
+    Without a forest the labels are the scores, and what has none is no secret.
+    """
     if forest is None:
-        scored = found.withColumn("score", F.lit(0.0))
-    elif forest.numClasses < 2:  # only false positives are known
-        scored = found.withColumn("score", F.lit(0.0))
+        scored = found.withColumn("score", F.coalesce(F.col(label_col).cast("double"), F.lit(0.0)))
     else:
         scored = forest.transform(found.withColumn("vector", array_to_vector("features"))).withColumn("score", vector_to_array("probability")[1])
     return scored.withColumn("secret", F.col("score") >= 0.5)
@@ -164,9 +175,8 @@ def secret_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns (``id_col``, ``start``, ``value``, ``score``, ``secret``), a row per candidate. Null and
     empty texts have none; repeated rows repeat their findings; other columns are ignored.
     """
-    found = cut_lineage(candidates(docs, id_col, text_col))
-    forest = train(found.withColumn("label", issued_or_assigned(F.col("value"), F.col("before"))))
-    return judge(found, forest).select(F.col("id").alias(id_col), "start", "value", "score", "secret")
+    found = cut_lineage(candidates(docs, id_col, text_col).withColumn("label", known_label(F.col("value"), F.col("before"))))
+    return judge(found, train(found)).select(F.col("id").alias(id_col), "start", "value", "score", "secret")
 
 
 def _masked(text: str, found: list[dict]) -> str:

@@ -142,6 +142,21 @@ def test_assigned_values_of_any_form_are_masked(spark):
     assert [masked[100 + i] for i in range(len(values))] == [f"é word {e} word" for e in expected]
 
 
+def test_credentials_under_other_names_are_masked(spark):
+    # made-up credentials for the test
+    r = random.Random(6)
+    names = ["Authorization: Bearer ", "AWS_SECRET_ACCESS_KEY=", "access_key = ", "private_key: ", "passphrase: "]
+    rows = [(i, f"see {names[i % 5]}{r.getrandbits(160):040x} and {r.randrange(10**15, 10**16)} end", "", "") for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    masked = {m.doc_id: m.text for m in secrets.mask_secrets(docs, secrets.secret_findings(docs)).collect()}
+    assert masked == {i: re.sub("[0-9a-f]{40}", "[secret]", text) for i, text, _, _ in rows}
+    # Without harmless examples the known credentials are still masked, and nothing else.
+    few = spark.createDataFrame([(1, f"access_key = {'a1' * 20} in build-2024-alpha", "", "")], SCHEMA)
+    assert secrets.mask_secrets(few, secrets.secret_findings(few)).first().text == "access_key = [secret] in build-2024-alpha"
+    labels = spark.createDataFrame([("a1" * 20, "seen "), ("a1" * 20, "sha1: "), ("4111111111111111", "card "), ("a1" * 20, "Bearer ")], "value string, before string")
+    assert [x[0] for x in labels.select(secrets.known_label(F.col("value"), F.col("before"))).collect()] == [None, 0, 0, 1]
+
+
 def test_a_short_secret_leaves_other_words_alone(spark):
     # a made-up credential for the test
     docs = spark.createDataFrame([(1, "a cat, pwd=a", "", "")], SCHEMA)
