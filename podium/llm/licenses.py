@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 
 from podium.sources.tables import read_table
 
-#: Usual wordings of licence notices, by SPDX identifier.
+#: Usual wordings of licence notices, by SPDX identifier. A wording that licences share names all of
+#: them, joined by "|": it stands for the first, unless the document states another of them elsewhere.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-2-Clause|BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -73,6 +83,12 @@ def telling_words(template: str, least: float) -> list[str]:
     return taken
 
 
+def _best_notices(found: DataFrame) -> DataFrame:
+    """The best notice of each document and licence."""
+    best = F.struct(-F.col("dice"), "notice")
+    return found.groupBy("id", "license").agg(F.max("dice").alias("dice"), F.min_by("notice", best).alias("notice"))
+
+
 def license_notices(
     docs: DataFrame,
     templates: list[tuple[str, str]] | None = None,
@@ -85,7 +101,8 @@ def license_notices(
     Returns one row per document and licence with a passage whose Dice coefficient with one of the
     licence's templates is ``least`` or more: (``id_col``, ``license``, ``dice``, ``notice``), the
     notice being the best such passage. A passage belongs to the template it is nearest to (ties: the
-    first licence by name), so neighbouring versions of a licence are not both reported. Null and
+    first licence by name), so neighbouring versions of a licence are not both reported. A document with
+    the full texts of both BSD licences is reported as BSD-3-Clause only. Null and
     empty texts, and passages of one word, hold no notice; rows that repeat an id are treated as one
     document; other columns are ignored.
     """
@@ -102,8 +119,11 @@ def license_notices(
     dice = 2 * F.size(F.array_intersect("p", "t")) / (F.size("p") + F.size("t"))
     found = paired.join(F.broadcast(table), "n").withColumn("dice", dice).filter(F.col("dice") >= least)
     per_passage = found.groupBy("id", "notice").agg(F.max("dice").alias("dice"), F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"))
-    best = F.struct(-F.col("dice"), "notice")
-    return per_passage.groupBy("id", "license").agg(F.max("dice").alias("dice"), F.min_by("notice", best).alias("notice")).withColumnRenamed("id", id_col)
+    per_license = _best_notices(per_passage).groupBy("id").agg(F.collect_list(F.struct("license", "dice", "notice")).alias("all"))
+    named = per_license.select("id", F.col("all.license").alias("stated"), F.inline("all"))
+    sharing = F.split("license", r"\|")
+    one = F.coalesce(F.get(F.array_intersect(F.reverse(sharing), "stated"), F.lit(0)), sharing[0])
+    return _best_notices(named.withColumn("license", one)).withColumnRenamed("id", id_col)
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,6 +117,22 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()} == {(0, "MIT"), (1, "GPL-3.0")}
 
 
+def test_standard_notices_meet_their_own_licence(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    lgpl = gpl.replace("program", "library").replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice."
+    third = "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate([mit, gpl, lgpl, bsd, bsd + third])], SCHEMA)
+    found = {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()}
+    assert found == {(0, "MIT"), (1, "GPL-2.0"), (2, "LGPL-2.1"), (3, "BSD-2-Clause"), (4, "BSD-3-Clause")}
+
+
 def test_secrets_are_masked_and_other_numbers_stay(spark):
     # made-up credentials for the test
     r = random.Random(4)
