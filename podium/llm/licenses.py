@@ -59,12 +59,18 @@ def word_pairs(text: Column) -> Column:
     )[0]
 
 
-def passages(text: Column) -> Column:
-    """Lines, sentences and blank-line-separated paragraphs of a text."""
-    sentences = F.split(text, r"[\r\n]+|(?<=[.!?;:])[ \t]+")
-    lines = F.split(text, r"[\r\n]+")
-    paragraphs = F.split(text, r"\r?\n[ \t]*\r?\n\s*")
-    return F.array_distinct(F.concat(lines, sentences, paragraphs))
+def passages(paragraph: Column) -> Column:
+    """The paragraph, its sentences with line breaks read as spaces, its lines and their sentences."""
+    unwrapped = F.regexp_replace(paragraph, r"[ \t]*[\r\n]+[ \t]*", " ")
+    return F.array_distinct(
+        F.concat(
+            F.array(paragraph),
+            F.split(unwrapped, r"(?<=[.!?])[ \t]+"),
+            F.split(unwrapped, r"(?<=[.!?;:])[ \t]+"),
+            F.split(paragraph, r"[\r\n]+"),
+            F.split(paragraph, r"[\r\n]+|(?<=[.!?;:])[ \t]+"),
+        )
+    )
 
 
 def telling_words(template: str, least: float) -> list[str]:
@@ -101,7 +107,8 @@ def license_notices(
     Returns one row per document and licence with a passage whose Dice coefficient with one of the
     licence's templates is ``least`` or more: (``id_col``, ``license``, ``dice``, ``notice``), the
     notice being the best such passage. A passage belongs to the template it is nearest to (ties: the
-    first licence by name), so neighbouring versions of a licence are not both reported. A document with
+    first licence by name), and a part of a passage that fits as well or better does not count, so
+    neighbouring versions of a licence are not both reported. A document with
     the full texts of both BSD licences is reported as BSD-3-Clause only. Null and
     empty texts, and passages of one word, hold no notice; rows that repeat an id are treated as one
     document; other columns are ignored.
@@ -113,13 +120,16 @@ def license_notices(
     table = table.select("license", "t", F.explode(F.transform(sizes, lambda n: n.cast("int"))).alias("n"))
 
     marks = "(?<![a-z0-9])(?:" + "|".join(sorted({w for _, t in templates or TEMPLATES for w in telling_words(t, least)})) + ")(?![a-z0-9])"
-    marked = docs.filter(F.lower(F.col(text_col)).rlike(marks)).select(F.col(id_col).alias("id"), F.explode(passages(F.col(text_col))).alias("notice"))
-    units = marked.filter(F.lower("notice").rlike(marks))
-    paired = units.select("id", "notice", F.explode(F.array(word_pairs(normalised(F.col("notice"))))).alias("p")).withColumn("n", F.size("p"))
+    marked = docs.filter(F.lower(F.col(text_col)).rlike(marks)).select(F.col(id_col).alias("id"), F.explode(F.split(F.col(text_col), r"\r?\n[ \t]*\r?\n\s*")).alias("paragraph"))
+    parts = marked.filter(F.lower("paragraph").rlike(marks)).select("id", F.xxhash64("paragraph").alias("paragraph"), F.explode(passages(F.col("paragraph"))).alias("notice"))
+    units = parts.filter(F.lower("notice").rlike(marks))
+    paired = units.select("id", "paragraph", "notice", F.explode(F.array(word_pairs(normalised(F.col("notice"))))).alias("p")).withColumn("n", F.size("p"))
     dice = 2 * F.size(F.array_intersect("p", "t")) / (F.size("p") + F.size("t"))
     found = paired.join(F.broadcast(table), "n").withColumn("dice", dice).filter(F.col("dice") >= least)
-    per_passage = found.groupBy("id", "notice").agg(F.max("dice").alias("dice"), F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"))
-    per_license = _best_notices(per_passage).groupBy("id").agg(F.collect_list(F.struct("license", "dice", "notice")).alias("all"))
+    per_passage = found.groupBy("id", "paragraph", "notice").agg(F.max("dice").alias("dice"), F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"))
+    matches = per_passage.withColumn("words", F.concat(F.lit(" "), normalised(F.col("notice")), F.lit(" "))).groupBy("id", "paragraph").agg(F.collect_list(F.struct("license", "dice", "notice", "words")).alias("all"))
+    whole = F.filter("all", lambda x: ~F.exists("all", lambda y: (y["dice"] >= x["dice"]) & (F.length(y["words"]) > F.length(x["words"])) & F.contains(y["words"], x["words"])))
+    per_license = _best_notices(matches.select("id", F.inline(whole))).groupBy("id").agg(F.collect_list(F.struct("license", "dice", "notice")).alias("all"))
     named = per_license.select("id", F.col("all.license").alias("stated"), F.inline("all"))
     sharing = F.split("license", r"\|")
     one = F.coalesce(F.get(F.array_intersect(F.reverse(sharing), "stated"), F.lit(0)), sharing[0])

@@ -133,6 +133,13 @@ furnished to do so, subject to the following conditions:"""
     assert found == {(0, "MIT"), (1, "GPL-2.0"), (2, "LGPL-2.1"), (3, "BSD-2-Clause"), (4, "BSD-3-Clause")}
 
 
+def test_wrapped_notices_in_longer_paragraphs(spark):
+    around = "Many other words stand in this paragraph, which is about the weather.", "It goes on for a while after the notice, too."
+    wrapped = ["This work is licensed under the\nGNU General Public License, version 3.", "This work is licensed under the GNU General Public\r\n  License, version 3."]
+    docs = spark.createDataFrame([(i, f"{around[0]} {t} {around[1]}", "x", "y") for i, t in enumerate(wrapped)] + [(2, wrapped[1], "x", "y")], SCHEMA)
+    assert {(r.doc_id, r.license) for r in licenses.license_notices(docs).collect()} == {(0, "GPL-3.0"), (1, "GPL-3.0"), (2, "GPL-3.0")}
+
+
 def test_secrets_are_masked_and_other_numbers_stay(spark):
     # made-up credentials for the test
     r = random.Random(4)
