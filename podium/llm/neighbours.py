@@ -5,8 +5,8 @@ random directions. Then, again and again, each node brings its neighbours and th
 neighbour of together in a join, and these propose one another: a neighbour of a neighbour is likely
 a neighbour. Queries walk the finished graph greedily, always opening the nearest nodes seen so far.
 
-The graph is built on coarse vectors (a byte for each component) of equal length: one more component
-makes up for the differences. Results are scored on the original vectors.
+The graph is built on coarse vectors (a byte for each component, and a scale for each vector) of equal
+length: one more component makes up for the differences. Results are scored on the original vectors.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 def _propose(ids: np.ndarray, vectors: np.ndarray, worst: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each member of a neighbourhood, up to ``k`` others nearer than the worst it has."""
-    scores = vectors @ vectors.T
+    half = (vectors * vectors).sum(1) / 2
+    scores = vectors @ vectors.T - half[:, None] - half
     np.fill_diagonal(scores, -np.inf)
     k = min(k, len(ids) - 1)
     best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), int)
@@ -64,9 +65,14 @@ def _propose(ids: np.ndarray, vectors: np.ndarray, worst: np.ndarray, k: int) ->
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    """Coarse vectors as floats, scaled so that scores lie near -1 to 1."""
+    """Coarse vectors as floats: the components, each times the vector's scale, and the added one."""
     rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), np.int8).reshape(len(rows), -1).astype(np.float32) / 127
+    raw = np.frombuffer(b"".join(rows), np.int8).reshape(len(rows), -1)
+    out = raw[:, :-7].astype(np.float32)
+    scale, added = raw[:, -8:].copy().view(np.float32).T
+    out *= scale[:, None]
+    out[:, -1] = added
+    return out
 
 
 def _side_by_side(k: int, chunk: int = 128) -> Callable:
@@ -171,17 +177,23 @@ def walk(queries: DataFrame, graph: DataFrame, vectors: DataFrame, degree: int,
     return state.select("query", "ids", "scores")
 
 
-def _coarse(scale: float, length: float, starts: int) -> Callable:
-    """Coarse vectors of equal length, the same without the added part, and places along lines."""
+def _coarse(length: float, starts: int) -> Callable:
+    """Coarse vectors of equal length, the same without the added part, and places along lines.
+
+    The added component is stored as what it lacks of the full length. Distances stay the same, and
+    those between short vectors are not lost beside a very long one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = np.stack(_lists(batch["vector"])).astype(np.float64)
-                added = -(-x.shape[1] // 8)  # the missing length is spread over several components
-                rest = np.sqrt(np.maximum(length**2 - (x * x).sum(1), 0) / added)
+                x = np.stack(_lists(batch["vector"])).astype(np.float64) / length
+                squares = (x * x).sum(1)
+                lacking = squares / (1 + np.sqrt(np.maximum(1 - squares, 0)))
                 lines = x @ np.random.default_rng(23).normal(size=(x.shape[1], starts))
-                coarse = [np.rint(np.column_stack([x, *[part] * added]) * scale).astype(np.int8) for part in (rest, 0 * rest)]
+                scale = np.maximum(np.abs(x).max(1) / 127, 1e-37)
+                near = np.rint(x / scale[:, None]).astype(np.int8)
+                coarse = [np.column_stack([near, np.column_stack([scale, part]).astype(np.float32).view(np.int8)]) for part in (lacking, 0 * lacking)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["node"], *[pa.array([v.tobytes() for v in c], pa.binary()) for c in coarse], pa.array(lines.tolist(), pa.list_(pa.float64()))],
                     ["node", "vector", "wanted", "lines"],
@@ -217,12 +229,11 @@ def nearest(
     one = cut_lineage(one.join(F.broadcast(one.agg(F.mode(F.size("vector")).alias("size"))), F.size("vector") == F.col("size")).select("id", "vector"))
 
     nodes = cut_lineage(one.groupBy("vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    size = nodes.agg(F.max(inner_product("vector", "vector")).alias("longest"), F.min(inner_product("vector", "vector")).alias("shortest"), F.max(F.array_max(F.transform("vector", F.abs))).alias("highest"), F.max(F.size("vector")).alias("dims")).first()
+    longest = nodes.agg(F.max(inner_product("vector", "vector"))).first()[0]
     result = "query_id long, rank int, vec_id long, score double".replace("vec_id", id_col)
-    if size.longest is None:
+    if longest is None:
         return table.sparkSession.createDataFrame([], result)
-    most = max(size.highest, ((size.longest - size.shortest) / -(-size.dims // 8)) ** 0.5)
-    vectors = cut_lineage(nodes.select("node", "vector").mapInArrow(_coarse(127 / most, size.longest**0.5, 3), "node long, vector binary, wanted binary, lines array<double>"))
+    vectors = cut_lineage(nodes.select("node", "vector").mapInArrow(_coarse(longest**0.5, 3), "node long, vector binary, wanted binary, lines array<double>"))
 
     # Copies of a vector share their results: only the first k + 1 of them can be among anyone's nearest.
     members = one.join(nodes.filter("copies > 1").select("vector", "node"), "vector").select("id", "node")
@@ -232,11 +243,17 @@ def nearest(
 
     graph = neighbour_graph(vectors, degree)
     starts = asked.select(F.col("node").alias("query")).distinct().join(vectors.select(F.col("node").alias("query"), "wanted"), "query")
-    found = walk(starts, graph, vectors, degree, beam).select("query", F.explode(F.array_union(F.slice("ids", 1, 3 * k + 4), F.array("query"))).alias("node"))
-    a, b = (nodes.select(F.col("node").alias(c), F.col("vector").alias(f"{c}_vector")) for c in ("query", "node"))
-    scored = found.join(b, "node").join(a, "query").select("query", "node", inner_product("query_vector", "node_vector").alias("score"))
+    found = walk(starts, graph, vectors, degree, beam).select("query", F.explode(F.array_union("ids", F.array("query"))).alias("node"))
+    a = nodes.join(starts.select(F.col("query").alias("node")), "node", "left_semi").select(F.col("node").alias("query"), F.col("vector").alias("query_vector"))
+    b = nodes.select("node", F.col("vector").alias("node_vector"))
+    # The longest vectors are near to many queries, but far from all others in the graph: every query tries them.
+    long = cut_lineage(b.orderBy(F.desc(inner_product("node_vector", "node_vector")), "node").limit(degree))
+    tried = found.join(F.broadcast(long), "node", "left_anti").join(b, "node").join(a, "query")
+    score = inner_product("query_vector", "node_vector").alias("score")
+    scored = tried.select("query", "node", score).join(first.select("node", "id"), "node").select("query", "id", "score")
+    scored = scored.union(a.crossJoin(F.broadcast(long.join(first.select("node", "id"), "node"))).select("query", "id", score))
     order = [F.desc("score"), F.asc("id")]
-    best = scored.join(first.select("node", "id"), "node").withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy(*order))).filter(F.col("nth") <= k + 1)
+    best = scored.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy(*order))).filter(F.col("nth") <= k + 1)
     lists = cut_lineage(best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("nth", "id", "score"))).alias("near")))
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)
     own = asked.select(F.col("id").alias("query_id"), F.col("node").alias("query")).join(lists, "query")

@@ -86,6 +86,20 @@ def test_nearest_vectors(spark):
     assert sorted(got) == list(range(0, 300, 20)) and np.mean(hits) >= 0.9
 
 
+def test_one_very_long_vector_hides_no_others(spark):
+    x = np.random.default_rng(9).normal(size=(3000, 32)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    recall = np.mean([len(got[q] & {*np.argsort(-scores[q])[:20].tolist()}) / 20 for q in range(0, 3000, 50)])
+    assert recall > 0.95, recall
+
+
 def test_encoding_equals_the_library_and_shards_are_even(spark, odd):
     from tokenizers import Tokenizer
 
