@@ -14,6 +14,11 @@ from podium.sources.tables import read_table
 from podium.workspace import cut_lineage
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add a key by which findings reach their rows, also those without an id or with a repeated one."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from the labelled ones, does not reject."""
     marks = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("marked"), F.col("quality").alias("label"))
@@ -28,13 +33,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = cut_lineage(contamination.contaminated(docs, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("found")).distinct())
-    return docs.join(found, docs.doc_id == found.found, "left_anti")
+    keyed = _with_key(docs)
+    found = contamination.contaminated(keyed, read_table(spark, tables_dir, "benchmark"), id_col="row_key")
+    found = cut_lineage(found.select(F.col("row_key").alias("found")).distinct())
+    return keyed.join(found, keyed.row_key == found.found, "left_anti").drop("row_key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with credentials masked."""
-    masked = secrets.mask_secrets(docs, secrets.secret_findings(docs))
+    keyed = _with_key(docs)
+    masked = secrets.mask_secrets(keyed, secrets.secret_findings(keyed, "row_key"), "row_key").drop("row_key")
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
+import os
 import random
 import re
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from podium.llm import bpe, contamination, licenses, neardup, neighbours, quality, repeats, secrets, sharding, toxicity
 from podium.llm.suffixes import suffix_array
 
@@ -201,6 +203,16 @@ def test_a_short_secret_leaves_other_words_alone(spark):
     assert secrets.mask_secrets(docs, found).first().text == "a cat, pwd=[secret]"
 
 
+def test_documents_without_an_id_are_cleaned_too(spark, scratch):
+    # made-up credentials for the test
+    item, secret = made_up(1, 40, 11)[0], "a1b2" * 10
+    bench = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/benchmark.parquet").limit(1)
+    bench.withColumn("text", F.lit(item)).write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"before {item} after"), (None, f'token = "{secret}" end'), (3, "plain words")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert {r.text for r in corpus_pipeline.mask_secrets(spark, kept, scratch).collect()} == {'token = "[secret]" end', "plain words"}
+
+
 def test_classifiers_learn_and_take_empty_tables(spark):
     good, bad = made_up(60, 40, 5), [t.upper().replace(" ", "!! ") for t in made_up(60, 40, 6)]
     rows = [(i, t, float(i < 60)) for i, t in enumerate(good + bad)]
