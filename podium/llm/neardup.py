@@ -210,15 +210,20 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near duplicates, with all its columns: the one with the least id.
 
-    Rows without an id or without words are all kept.
+    Rows without an id or without words are all kept. Rows that share an id but hold different texts are
+    different documents.
     """
-    groups = cut_lineage(near_duplicates(docs, id_col=id_col, text_col=text_col))
-    dropped = groups.filter(~F.col("kept")).select(F.col(id_col).alias("__id"))
-    again = groups.filter(F.col("kept") & F.col(id_col).isNotNull() & (F.col("n_shingles") > 0)).groupBy(F.col(id_col).alias("__id")).count().filter("count > 1").select("__id")
-    once = docs.join(dropped.union(again).distinct(), docs[id_col] == F.col("__id"), "left_anti")
-    if again.isEmpty():
-        return once
-    return once.union(docs.join(again, docs[id_col] == F.col("__id"), "left_semi").dropDuplicates([id_col]))
+    keyed = docs.withColumn("__key", F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col, text_col)))
+    groups = near_duplicates(keyed, id_col="__key", text_col=text_col).filter(F.col("__key").isNotNull() & (F.col("n_shingles") > 0))
+    ids = keyed.select(F.col("__key").alias("key"), F.col(id_col).alias("id")).distinct()
+    members = cut_lineage(groups.groupBy(F.col("__key").alias("key")).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("rows")).join(ids, "key"))
+    first = members.groupBy("component").agg(F.min(F.struct("id", "key"))["key"].alias("key"))
+    dropped = members.join(first, "key", "left_anti").select("key")
+    again = cut_lineage(members.filter("rows > 1").join(first, "key", "left_semi").select("key"))
+    once = keyed.join(dropped.union(again), keyed["__key"] == F.col("key"), "left_anti")
+    if not again.isEmpty():
+        once = once.union(keyed.join(again, keyed["__key"] == F.col("key"), "left_semi").dropDuplicates(["__key"]))
+    return once.drop("__key")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

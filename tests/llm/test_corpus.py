@@ -72,6 +72,14 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in got} == {i: (label[i], len(sets[i]), label[i] == i) for i in texts}
 
 
+def test_different_texts_under_one_id_are_all_kept(spark):
+    a, b, c = made_up(3, 60, 12)
+    rows = [(1, a), (2, a + " extra"), (2, b), (3, c), (3, c), (4, b), (None, a), (5, ""), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in neardup.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (5, ""), (5, "")], key=str)
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(300, 8)).astype(np.float32)
