@@ -22,40 +22,32 @@ def encode_row(*cols: str) -> Column:
     return F.to_json(F.struct(*(cols or ["*"])), JSON_WRITE_OPTIONS)
 
 
-def _parsed(text: Column) -> Column:
-    """The text's one JSON value as a variant, null if it is no JSON.
+def _objects(text: Column, schema: T.StructType) -> Column:
+    """The JSON objects of a text as an array, null if the text is anything else or broken UTF-8.
 
-    The parser stops at the end of the first value. Inside brackets it must go on to the closing
-    one, so text after the value makes it fail or adds a second element.
+    The parser would stop at the end of the first value. Inside brackets it must go on to the closing
+    one, so what follows an object makes the text fail or adds an element.
     """
-    inside = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    alone = F.try_variant_get(inside, "$[1]", "variant").isNull() & F.rtrim(text).endswith("}")
-    return F.when(alone, F.try_variant_get(inside, "$[0]", "variant"))
+    inside = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(inside, T.ArrayType(schema), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is valid UTF-8 and one JSON object, with nothing after it; false for arrays,
     scalars, cut-off or non-JSON text and for null."""
-    return F.coalesce(F.schema_of_variant(_parsed(text)).startswith("OBJECT"), F.lit(False))
+    found = _objects(text, T.StructType([]))
+    return F.coalesce((F.size(found) == 1) & F.get(found, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
     """Decode a JSON object text by ``schema`` into a struct.
 
-    A field takes its value only when present with a fitting JSON type (a text field given as a
-    number, or an integer field given as a JSON string or a fraction, is null), and extra fields are
-    ignored. Text that is not a JSON object (an array, a scalar, a cut-off object, no JSON at all)
+    A text field takes a JSON string's text and the JSON text of any other value (5 gives ``'5'``); an
+    integer field takes integer numbers only (a number given as a JSON string, or a fraction, is
+    null). Absent fields and JSON nulls are null, extra fields are ignored, and of a repeated field the last
+    counts. Text that is not a JSON object (an array, a scalar, a cut-off object, no JSON at all)
     gives null in every field, and null text a null struct. Decoding never fails.
     """
-    is_object = is_json_object(text)
-    values = F.from_json(F.when(is_object, text), schema, {"mode": "PERMISSIVE"})
-    parsed = _parsed(text)
-
-    def field(f: T.StructField) -> Column:
-        value = values[f.name]
-        if isinstance(f.dataType, T.StringType):
-            value = F.when(F.schema_of_variant(F.try_variant_get(parsed, f"$['{f.name}']", "variant")) == "STRING", value)
-        return value.alias(f.name)
-
-    return F.when(text.isNotNull(), F.struct(*[field(f) for f in schema.fields]))
-
+    found = _objects(text, schema)
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return F.when(text.isNotNull(), F.coalesce(F.when(F.size(found) == 1, F.get(found, F.lit(0))), nothing))

@@ -124,7 +124,7 @@ def _decode_sql(text: str) -> str:
                 f"THEN TRY_CAST(json_extract({text}, {path}) AS {_INT_FIELDS[f]}) END"
             )
         else:
-            val = f"CASE WHEN json_type({text}, {path}) = 'VARCHAR' THEN json_extract_string({text}, {path}) END"
+            val = f"CASE WHEN json_type({text}, {path}) <> 'NULL' THEN json_extract_string({text}, {path}) END"
         parts.append(f'CASE WHEN {is_obj} THEN {val} END AS "{f}"')
     return ", ".join(parts)
 

@@ -103,11 +103,11 @@ def test_only_one_whole_json_object_counts(spark, ansi):
     assert not broken.select(is_json_object(F.col("v").cast("string"))).first()[0]
 
 
-def test_text_fields_take_json_strings_only(spark, ansi):
+def test_text_fields_take_the_json_text_of_other_values(spark, ansi):
     # made-up messages for the test
-    vals = ['{"sport": "judo"}', '{"sport": 5}', '{"sport": {"a": 1}}', '{"sport": true}', "{'sport': 'judo'}"]
+    vals = ['{"sport": "judo"}', '{"sport": 5}', '{"sport": {"a": 1}}', '{"sport": true}', "{'sport': 'judo'}", '{"sport": 1, "sport": null}']
     got = one_col(spark, vals, lambda c: decode_json(F.col(c) if isinstance(c, str) else c, RESULTS_SCHEMA)["sport"])
-    assert got == ["judo", None, None, None, None]
+    assert got == ["judo", "5", '{"a":1}', "true", None, None]
 
 
 def test_infinite_measures_are_no_numbers(spark, ansi):
