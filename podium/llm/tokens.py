@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,22 +26,22 @@ from podium.workspace import new_run_folder
 
 SHARD_TOKENS = 1 << 20
 _SHARD = "part int, nth int, n_tokens long, ids array<long>, lengths array<long>, tokens binary"
-#: How byte-level tokenizers cut a text into the words within which pairs are merged.
-_WORD = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-#: Letters outside these ranges may be newer than the tokenizer's own tables.
-_OTHER = regex.compile(r"[^\x00-ԯ‐-⁤]")
+#: A space inside or at the end of a longer run of white space: there, words can't be encoded apart.
+_RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
+
+#: Letters, then stops: two units of a byte-level tokenizer.
+_LETTERS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 class Encoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    Words are only used where the tokenizer merges within them (byte-level pairs); texts with special
-    tokens or rare letters, and all texts of other tokenizers, are encoded whole.
+    Byte-level tokenizers never merge over the start of a space and the word after it, so such words are
+    encoded apart and remembered. New ones of a text go to the library in one call.
+    Texts in which this doesn't hold, and all texts of other tokenizers, are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 250_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -49,38 +49,80 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         spec = json.loads(tokenizer_json)
-        cut, model = spec.get("pre_tokenizer") or {}, spec["model"]
+        cut, model, added = spec.get("pre_tokenizer") or {}, spec["model"], spec.get("added_tokens") or []
+        plain = [t for t in added if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"])]
+        self.mark = plain[0] if plain else None
         self.by_word = (
-            cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+            self.mark and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
             and not spec.get("normalizer") and model.get("type", "BPE") == "BPE" and not model.get("dropout")
         )
-        special = [regex.escape(t["content"]) for t in spec.get("added_tokens") or []]
-        self.special = regex.compile("|".join(special)) if special else None
-        self.words: dict[str, bytes] = {}
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in added))
+        self.merge = self.tokenizer.model.tokenize
+        self.space, self.spelling = " ", {}
+        if self.by_word:
+            spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.space = spell(" ")[0][0]
+            self.spelling = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.coded = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.first: dict[str, bytes] = {}
+        self.later: dict[str, bytes] = {}
         self.max_words = max_words
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _letters(self, word: str) -> bytes:
+        """Ids of a space and letters: one unit, which the tokenizer's model takes in its own spelling."""
+        return b"".join([self.coded[t.id] for t in self.merge(self.space + (word if word.isascii() else word.translate(self.spelling)))])
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words that follow a space."""
+        rest = []
+        for w in words:
+            if not (found := _LETTERS.fullmatch(w)):
+                rest.append(w)
+                continue
+            word, stops = found.groups()
+            ids = self.later.get(word) or self._letters(word)
+            if stops:
+                if stops not in self.first:
+                    self.first[stops] = self._whole(stops).tobytes()
+                ids += self.first[stops]
+            self.later[w] = ids
+        if rest:  # all others in one text, kept apart by a special token
+            ids = self._whole(self.mark["content"].join([" " + w for w in rest]))
+            held, a = ids.tobytes(), 0
+            for w, b in zip(rest, [*np.flatnonzero(ids == self.mark["id"]).tolist(), len(ids)]):
+                self.later[w] = held[4 * a : 4 * b]
+                a = b + 1
 
     def __call__(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_word or _OTHER.search(text) or (self.special and self.special.search(text)):
-            return self._whole([text])[0]
-        words = _WORD.findall(text)
-        known = self.words
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) + len(new) > self.max_words:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._whole(new)))
-        return b"".join([known[w] for w in words])
+        if not self.by_word or _RUN.search(text) or self.special.search(text):
+            return self._whole(text).tobytes()
+        first, *words = text.split(" ")
+        if len(self.first) + len(self.later) > self.max_words:
+            self.first.clear()
+            self.later.clear()
+        if first not in self.first:
+            self.first[first] = self._whole(first).tobytes()
+        if new := set(words).difference(self.later):
+            self._learn(new)
+        return self.first[first] + b"".join(map(self.later.__getitem__, words))
+
+
+_encoders: dict[str, Encoder] = {}
 
 
 def _build(tokenizer: Callable[[], str], end_id: int | None, shard_tokens: int) -> Callable:
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, nth = Encoder(tokenizer()), TaskContext.get().partitionId(), 0
+        text = tokenizer()
+        if text not in _encoders:  # later tasks of a worker go on with its words
+            _encoders.clear()
+            _encoders[text] = Encoder(text)
+        encode, part, nth = _encoders[text], TaskContext.get().partitionId(), 0
         ids, held, size = [], [], 0
 
         def shard() -> pa.RecordBatch:

@@ -90,13 +90,15 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, put back in order plane by plane."""
-        out = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.n, kind)
         for k, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bits, moved = plane.bits(), out
+            moved[zeros:] |= kind(1 << k)
             out = np.empty_like(moved)
-            out[~bits] = moved[:zeros]
-            out[bits] = moved[zeros:] | np.uint32(1 << k)
-        return out
+            out[np.flatnonzero(~bits)] = moved[:zeros]
+            out[np.flatnonzero(bits)] = moved[zeros:]
+        return out.astype(np.uint32)
 
 
 def pack(tokens: np.ndarray) -> bytes:
@@ -111,7 +113,7 @@ def pack(tokens: np.ndarray) -> bytes:
         plane += bytes(-len(plane) % 8)
         small = pa.compress(plane, "zstd", asbytes=True)
         out += [struct.pack("<QQ", len(plane), len(small)), small]
-        tokens = np.concatenate([tokens[~one], tokens[one]])
+        tokens = tokens.take(np.concatenate([np.flatnonzero(~one), np.flatnonzero(one)]))
     return b"".join(out)
 
 

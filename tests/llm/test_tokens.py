@@ -1,6 +1,7 @@
 """Token files against the tokenizers library, and wavelet matrices against plain arrays."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -53,6 +54,16 @@ def test_files_hold_what_the_library_gives(spark, scratch, name):
     assert sorted(map(tuple, tokens.find_token(shards, some).collect()), key=str) == sorted(places, key=str)
 
 
+def test_words_are_encoded_as_in_their_text():
+    with open(tokenizer_file("byte_bpe_50k.json")) as f:
+        encode = tokens.Encoder(f.read(), max_words=50)
+    r = random.Random(8)
+    parts = [" ", " ", " ", " Ünd", "wörd", "÷", "!?", "\n", "\t", "\xa0", "a", "The", "é", "'s", "'", "12", ".", ",", "<|endoftext|>", "日本", "\x1c", "\u0558"]
+    for _ in range(4000):
+        text = "".join(r.choices(parts, k=r.randint(0, 12)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_no_documents(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     shards = tokens.write_tokens(none, f"{scratch}/none", tokenizer_file("byte_bpe_50k.json"))
