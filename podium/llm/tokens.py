@@ -29,20 +29,35 @@ _SHARD = "part int, nth int, n_tokens long, ids array<long>, lengths array<long>
 #: A space inside or at the end of a longer run of white space: there, words can't be encoded apart.
 _RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
 
-#: Letters, then stops: two units of a byte-level tokenizer.
-_LETTERS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: Characters whose kind (letter, digit, other) every Unicode version gives alike.
+_COMMON = re.compile("[\n!-~\u00a1-\u00ac\u00ae-\u052f\u2010-\u2027]+")
+_UNITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def merge_ranks(vocabulary: dict[str, int], merges: list) -> dict[bytes, int] | None:
+    """A byte-level vocabulary by its bytes, or None if its ids don't follow the order of merges."""
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+    order = [vocabulary["".join(pair)] for pair in pairs]
+    if order != sorted(order):
+        return None
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]  # bytes that stand for themselves
+    hidden = [b for b in range(256) if b not in shown]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    return {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items() if all(c in byte_of for c in t)}
 
 
 class Encoder:
-    """Encodes texts with the tokenizers library, each distinct word once.
+    """Encodes texts as the tokenizers library does, each distinct word once.
 
     Byte-level tokenizers never merge over the start of a space and the word after it, so such words are
-    encoded apart and remembered. New ones of a text go to the library in one call.
-    Texts in which this doesn't hold, and all texts of other tokenizers, are encoded whole.
+    encoded apart and remembered. Words of common characters go through tiktoken with the same vocabulary and
+    merges, several times faster; all others go through the tokenizers library. It also takes whole
+    texts with special tokens or runs of mixed white space, and all texts of other kinds of tokenizers.
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -50,62 +65,45 @@ class Encoder:
         self.tokenizer.no_padding()
         spec = json.loads(tokenizer_json)
         cut, model, added = spec.get("pre_tokenizer") or {}, spec["model"], spec.get("added_tokens") or []
-        plain = [t for t in added if t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"])]
-        self.mark = plain[0] if plain else None
-        self.by_word = (
-            self.mark and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        by_word = (
+            cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
             and not spec.get("normalizer") and model.get("type", "BPE") == "BPE" and not model.get("dropout")
         )
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in added))
-        self.merge = self.tokenizer.model.tokenize
-        self.space, self.spelling = " ", {}
-        if self.by_word:
-            spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
-            self.space = spell(" ")[0][0]
-            self.spelling = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
-        self.coded = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        special = {t["content"]: t["id"] for t in added}
+        ranks = merge_ranks({t: i for t, i in model["vocab"].items() if t not in special}, model["merges"]) if by_word and special else None
+        self.fast = tiktoken.Encoding("same", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens=special) if ranks else None
+        self.mark = next(iter(special.items()), None)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
         self.max_words = max_words
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _letters(self, word: str) -> bytes:
-        """Ids of a space and letters: one unit, which the tokenizer's model takes in its own spelling."""
-        return b"".join([self.coded[t.id] for t in self.merge(self.space + (word if word.isascii() else word.translate(self.spelling)))])
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Remember new words that follow a space."""
-        rest = []
-        for w in words:
-            if not (found := _LETTERS.fullmatch(w)):
-                rest.append(w)
-                continue
-            word, stops = found.groups()
-            ids = self.later.get(word) or self._letters(word)
-            if stops:
-                if stops not in self.first:
-                    self.first[stops] = self._whole(stops).tobytes()
-                ids += self.first[stops]
-            self.later[w] = ids
-        if rest:  # all others in one text, kept apart by a special token
-            ids = self._whole(self.mark["content"].join([" " + w for w in rest]))
+        common = [w for w in words if _COMMON.fullmatch(w)]
+        if common:  # in one text, kept apart by a special token
+            between, between_id = self.mark
+            ids = np.array(self.fast.encode(between.join([" " + w for w in common]), allowed_special={between}, disallowed_special=()), "<u4")
             held, a = ids.tobytes(), 0
-            for w, b in zip(rest, [*np.flatnonzero(ids == self.mark["id"]).tolist(), len(ids)]):
+            for w, b in zip(common, [*np.flatnonzero(ids == between_id).tolist(), len(ids)]):
                 self.later[w] = held[4 * a : 4 * b]
                 a = b + 1
+        if len(common) < len(words):
+            self.later.update({w: self._whole(" " + w) for w in words.difference(common)})
 
     def __call__(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_word or _RUN.search(text) or self.special.search(text):
-            return self._whole(text).tobytes()
+        if not self.fast or _RUN.search(text) or self.special.search(text):
+            return self._whole(text)
         first, *words = text.split(" ")
         if len(self.first) + len(self.later) > self.max_words:
             self.first.clear()
             self.later.clear()
         if first not in self.first:
-            self.first[first] = self._whole(first).tobytes()
+            self.first[first] = self._whole(first)
         if new := set(words).difference(self.later):
             self._learn(new)
         return self.first[first] + b"".join(map(self.later.__getitem__, words))
