@@ -55,7 +55,7 @@ class Encoder:
     texts with special tokens or runs of mixed white space, and all texts of other kinds of tokenizers.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tiktoken
         from tokenizers import Tokenizer
