@@ -2,11 +2,11 @@
 
 A document is the set of its word shingles. Documents with equal sets form a class and only one of
 them takes part. Many universal hash minima are cut into bands; documents that agree on a band
-share a bucket. A bucket does not pair all its members: each is compared with the bucket's pivot,
-which is the same document in most bands, so a large group of near copies costs a few pairs per
+share a bucket. A bucket does not pair all its members: each is compared with the bucket's two pivots,
+which are the same documents in most bands, so a large group of near copies costs a few pairs per
 member. Pairs are checked on their signatures and then on the full sets, and linked documents are
-gathered into components. Buckets that still hold several components are searched again for the
-pairs between these, less those that a count of shared shingles rules out, so no link is lost.
+gathered into components. Buckets that still hold several components are searched again for pairs
+between these, by the rarest shingles that two documents share, so no link is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.llm.components import star_components
@@ -108,52 +108,46 @@ def _shingle_lists(size: int) -> Callable:
     return run
 
 
-def _full_sets(texts: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """(``id``, ``shingles``) of the documents that ``ids`` names."""
-    named = cut_lineage(ids.select("id").distinct())  # of known size, so that few ids need no shuffle of the texts
-    return cut_lineage(texts.join(named, "id", "left_semi").mapInArrow(_shingle_lists(size), "id long, shingles array<long>"))
-
-
-def _confirm(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose signatures and then whose full shingle sets are similar enough."""
     mean = BANDS * ROWS * percent / 100
     least = int(mean - 6 * (mean * (1 - percent / 100)) ** 0.5)  # six standard deviations below
     sa, sb = (signed.select(F.col("id").alias(c), F.col("signature").alias(f"s{c}")) for c in "ab")
     likely = cut_lineage(pairs.join(sa, "a").join(sb, "b").select("a", "b", "sa", "sb").mapInArrow(_similar_signatures(least), pairs.select("a", "b").schema))
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id")))
-    sets = _full_sets(texts, wanted, size)
     # Compared row by row: a long pivot stands in many pairs, and a batch of these would not fit in memory.
     xa, xb = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"x{c}")) for c in "ab")
     met = likely.join(xa, "a").join(xb, "b").select("a", "b", (F.size("xa") + F.size("xb")).alias("total"), F.size(F.array_intersect("xa", "xb")).alias("both"))
     return cut_lineage(met.filter((F.col("both") > 0) & (100 * F.col("both") >= percent * (F.col("total") - F.col("both")))).select("a", "b"))
 
 
-def _several_components(members: DataFrame) -> DataFrame:
-    """The rows of buckets whose members lie in more than one component."""
-    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    return members.join(mixed.select("band"), "band", "left_semi")
+def _mixed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keys whose rows lie in more than one component, with their number of rows and their least size."""
+    found = rows.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("rows"), F.min("n").alias("least_n"))
+    return found.filter("low <> high").drop("low", "high")
 
 
-def _untried_pairs(members: DataFrame, least: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) from one bucket and two components that may still be similar enough.
+def _untried_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components, beside the same pivot, that may still be similar enough.
 
-    Documents are looked at beside all others whose buckets have the same pivot. A shingle that only
-    one of these holds is shared with none of them, which bounds every overlap within the bucket.
+    Only shingles that also stand in another component can be shared with it. Each document's are put in
+    order, rarest first. The first one that two documents share bounds their overlap: by what
+    either has from there on. So a pair is only tried on a shingle after which both have enough left, which
+    keeps common passages from pairing all the documents that hold them.
     """
-    beside = members.select("id", "pivot").distinct()
-    spread = _full_sets(texts, beside, size).join(beside, "id").select("id", "pivot", F.explode("shingles").alias("shingle"))
-    alone = (
-        spread.groupBy("pivot", "shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).filter("id = last")
-        .groupBy("pivot", "id").agg(F.count(F.lit(1)).alias("alone"))
-    )
-    # An id with several texts is bounded by its sizes only.
-    sizes = least.groupBy("id").agg(F.min("n").alias("n"), F.max("n").alias("most"), F.count(F.lit(1)).alias("texts"))
-    shared = F.when(F.col("texts") > 1, F.col("most")).otherwise(F.col("n") - F.coalesce("alone", F.lit(0)))
-    bounded = members.join(sizes, "id").join(alone, ["pivot", "id"], "left").select("band", "id", "component", "n", shared.alias("shared"))
-    side = cut_lineage(_several_components(cut_lineage(bounded.filter(F.col("shared") * 100 >= F.col("n") * percent))))
-    x, y = (side.select("band", *[F.col(c).alias(c + k) for c in ("id", "component", "n", "shared")]) for k in "xy")
-    possible = (100 + percent) * F.least("sharedx", "sharedy") >= percent * (F.col("nx") + F.col("ny"))
-    pairs = x.join(y, (x.band == y.band) & (F.col("idx") < F.col("idy")) & (F.col("componentx") != F.col("componenty")) & possible)
+    spread = sets.select("id", F.explode("shingles").alias("shingle")).join(members.select("id", "n", "pivot", "component").distinct(), "id")
+    key = ["pivot", "shingle"]
+    shared = spread.join(_mixed(spread, *key).select(*key, "rows"), key)
+    onward = F.row_number().over(Window.partitionBy("pivot", "id").orderBy(F.desc("rows"), "shingle"))
+    rare = cut_lineage(shared.withColumn("left", onward).filter(F.col("left") * 100 >= F.col("n") * percent).drop("rows"))
+
+    def enough(left: Column, sizes: Column) -> Column:
+        return (100 + percent) * left >= percent * sizes
+
+    hopeful = cut_lineage(rare.join(_mixed(rare, *key).select(*key, "least_n"), key).filter(enough(F.col("left"), F.col("n") + F.col("least_n"))).drop("least_n"))
+    side = cut_lineage(hopeful.join(_mixed(hopeful, *key).select(*key), key))
+    x, y = (side.select(*key, *[F.col(c).alias(c + k) for c in ("id", "component", "n", "left")]) for k in "xy")
+    apart = (F.col("idx") < F.col("idy")) & (F.col("componentx") != F.col("componenty"))
+    pairs = x.join(y, key).filter(apart & enough(F.least("leftx", "lefty"), F.col("nx") + F.col("ny")))
     return pairs.select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct()
 
 
@@ -177,24 +171,27 @@ def near_duplicates(
     classes = some.groupBy("n", "key", "more").agg(F.min("id").alias("rep"))
     least = cut_lineage(some.join(classes, (some.id == classes.rep) & (some.key == classes.key) & (some.more == classes.more), "left_semi").dropDuplicates(["id", "key"]))
 
-    # Buckets of two and more. The pivot is the member that meets most others over all bands, which
-    # is the document that the copies of a group stay closest to.
-    bucketed = least.select("id", F.explode("bands").alias("band"))
+    # Buckets of two and more have two pivots. One is the member that meets most others over all bands, which
+    # is the document that the copies of a group stay closest to. The other is the smallest, closest to
+    # documents that have little but a common passage.
+    bucketed = least.select("id", "n", F.explode("bands").alias("band"))
     crowded = bucketed.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     met = cut_lineage(bucketed.join(crowded, "band"))
     rank = met.groupBy("id").agg(F.struct(F.sum("members"), F.xxhash64("id")).alias("rank"))
-    pivots = met.join(rank, "id").groupBy("band").agg(F.max_by("id", "rank").alias("pivot"))
-    buckets = cut_lineage(met.select("band", "id").join(pivots, "band"))
-    pairs = buckets.filter("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    pairs = cut_lineage(pairs)
-    links = _confirm(pairs, least, texts, shingle_words, percent)
+    pivots = met.join(rank, "id").groupBy("band").agg(F.max_by("id", "rank").alias("pivot"), F.min_by("id", F.struct("n", "rank")).alias("smallest"))
+    buckets = cut_lineage(met.select("band", "id", "n").join(pivots, "band"))
+    pairs = buckets.select("id", F.explode(F.array("pivot", "smallest")).alias("to")).filter("id <> to")
+    pairs = cut_lineage(pairs.select(F.least("id", "to").alias("a"), F.greatest("id", "to").alias("b")).distinct())
+    named = cut_lineage(buckets.select("id").distinct())  # of known size, so that few ids need no shuffle of the texts
+    sets = cut_lineage(texts.join(named, "id", "left_semi").mapInArrow(_shingle_lists(shingle_words), "id long, shingles array<long>"))
+    links = _confirm(pairs, least, sets, percent)
     components = cut_lineage(star_components(links))
 
     # Buckets that hold several components: their pairs between components are still to be tried.
     label = components.select(F.col("node").alias("id"), "component")
-    labelled = buckets.join(label, "id", "left").select("band", "pivot", "id", F.coalesce("component", "id").alias("component"))
-    rest = _untried_pairs(cut_lineage(_several_components(labelled)), least, texts, shingle_words, percent)
-    found = _confirm(cut_lineage(rest.join(pairs, ["a", "b"], "left_anti")), least, texts, shingle_words, percent)
+    labelled = cut_lineage(buckets.join(label, "id", "left").select("band", "pivot", "id", "n", F.coalesce("component", "id").alias("component")))
+    rest = _untried_pairs(labelled.join(_mixed(labelled, "band").select("band"), "band"), sets, percent)
+    found = _confirm(cut_lineage(rest.join(pairs, ["a", "b"], "left_anti")), least, sets, percent)
     if not found.isEmpty():
         components = cut_lineage(star_components(links.union(found)))
 

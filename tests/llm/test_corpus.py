@@ -72,6 +72,43 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in got} == {i: (label[i], len(sets[i]), label[i] == i) for i in texts}
 
 
+def components_by_all_pairs(texts, size=2):
+    sets = [{tuple(w[k : k + size]) for k in range(len(w) - size + 1)} for w in (t.split() for t in texts)]
+    label = list(range(len(texts)))
+
+    def find(i):
+        while label[i] != i:
+            i = label[i]
+        return i
+
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                x, y = sorted((find(a), find(b)))
+                label[y] = x
+    return [find(i) for i in range(len(texts))]
+
+
+@pytest.mark.parametrize("kind", ["edited", "shortened", "passage"])
+def test_large_groups_about_the_threshold_lose_no_link(spark, kind):
+    r = random.Random(21)
+    base, other = made_up(1, 120, 22)[0].split(), made_up(1, 400, 23)[0].split()
+    texts = []
+    for _ in range(250):
+        w = list(base)
+        if kind == "edited":
+            for _ in range(r.randint(0, 14)):
+                w[r.randrange(len(w))] = r.choice(other)
+        elif kind == "shortened":
+            a = r.randint(0, 30)
+            w = w[a : len(w) - r.randint(0, 30)]
+        else:
+            w += r.choices(other, k=r.randint(4, 50))
+        texts.append(" ".join(w))
+    got = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=2)
+    assert [x.component_id for x in got.orderBy("doc_id").collect()] == components_by_all_pairs(texts)
+
+
 def test_different_texts_under_one_id_are_all_kept(spark):
     a, b, c = made_up(3, 60, 12)
     rows = [(1, a), (2, a + " extra"), (2, b), (3, c), (3, c), (4, b), (None, a), (5, ""), (5, "")]
