@@ -130,8 +130,8 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     chunk_bits: int = 10,
-    max_words: int = 700_000,
-    max_chunk_bytes: int = 48 << 20,
+    max_words: int = 250_000,
+    max_chunk_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
