@@ -184,6 +184,42 @@ def orphan_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.join(ids, on="athlete_id", how="left_anti")
 
 
+def match_unlinked(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """Result rows without a biography, with the only athlete of their name and country, if there is one.
+
+    Names are compared without surrounding white space; null or empty names and null countries match
+    nothing. ``n_candidates`` counts the athletes of that name and country; namesakes are never guessed.
+    The rows are matched by their distinct names, so a name that many rows share is joined once.
+    """
+
+    def name(c: str) -> F.Column:
+        return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+
+    ids = bio.select("athlete_id").filter(F.col("athlete_id").isNotNull()).distinct()
+    linked = results.select("athlete_id").distinct().join(ids, "athlete_id", "left_semi").withColumn("__linked", F.lit(True))
+    unlinked = results.join(linked, "athlete_id", "left").filter(F.col("__linked").isNull()).withColumn("__name", name("athlete"))
+    people = bio.filter(F.col("athlete_id").isNotNull()).select(name("name").alias("__name"), "country_noc", "athlete_id").filter("__name <> ''").distinct()
+    candidates = people.groupBy("__name", "country_noc").agg(F.count(F.lit(1)).alias("n_candidates"), F.min("athlete_id").alias("__only"))
+    found = unlinked.join(candidates, ["__name", "country_noc"], "left")
+    single = F.when(F.col("n_candidates") == 1, F.col("__only")).alias("matched_athlete_id")
+    return found.select(*results.columns, single, F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"))
+
+
+def match_unlinked_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver result rows that the gold join drops, matched to biographies by name and country."""
+    return match_unlinked(silver_results(spark, tables_dir), silver_bio(spark, tables_dir))
+
+
+def medal_table_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medals per country over all editions (team medals once), with the first and last year of one."""
+    year = edition_year("edition")
+    medals = _medal_rows(silver_results(spark, tables_dir)).groupBy("result_id", "country_noc", "medal").agg(F.min(year).alias("first"), F.max(year).alias("last"))
+    return medals.groupBy("country_noc").agg(
+        _count_medal("gold"), _count_medal("silver"), _count_medal("bronze"), F.count(F.lit(1)).alias("total"),
+        F.min("first").alias("first_year"), F.max("last").alias("last_year"),
+    )
+
+
 def entry_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result rows whose entry country differs from the athlete's biography country."""
     per = silver_results(spark, tables_dir).filter(F.col("country_noc").isNotNull()).groupBy(
@@ -313,6 +349,13 @@ SELECT edition, country_noc, gold, silver, bronze, gold + silver + bronze AS tot
 FROM t
 """
 
+MEDAL_TABLE_ALL_TIME_SQL = f"""
+WITH {_SR}, m AS (SELECT result_id, country_noc, medal, min({_YEAR}) AS a, max({_YEAR}) AS z FROM sr WHERE {_MEDAL} GROUP BY ALL)
+SELECT country_noc, count(*) FILTER (WHERE medal = 'gold') AS gold, count(*) FILTER (WHERE medal = 'silver') AS silver,
+  count(*) FILTER (WHERE medal = 'bronze') AS bronze, count(*) AS total, min(a) AS first_year, max(z) AS last_year
+FROM m GROUP BY country_noc
+"""
+
 TOP_MEDALISTS_SQL = f"""
 WITH {_SR}, m AS (SELECT DISTINCT athlete_id, result_id, medal FROM sr WHERE {_MEDAL} AND athlete_id IS NOT NULL),
 p AS (SELECT athlete_id, count(*) AS medals, count(*) FILTER (WHERE medal = 'gold') AS gold FROM m GROUP BY athlete_id),
@@ -383,6 +426,15 @@ WHERE athlete_id IS NOT NULL AND athlete_id NOT IN (SELECT athlete_id FROM sb WH
 GROUP BY athlete_id
 """
 
+_TRIMMED = "regexp_replace({}, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')"
+MATCH_UNLINKED_RESULTS_SQL = f"""
+WITH {_SR}, {_SB}, c AS (SELECT {_TRIMMED.format('name')} AS n, country_noc AS noc, count(DISTINCT athlete_id) AS k, min(athlete_id) AS only_id
+  FROM sb WHERE athlete_id IS NOT NULL AND {_TRIMMED.format('name')} <> '' GROUP BY 1, 2)
+SELECT sr.*, CASE WHEN k = 1 THEN only_id END AS matched_athlete_id, coalesce(k, 0) AS n_candidates
+FROM sr LEFT JOIN c ON {_TRIMMED.format('sr.athlete')} = c.n AND sr.country_noc = c.noc
+WHERE sr.athlete_id IS NULL OR sr.athlete_id NOT IN (SELECT athlete_id FROM sb WHERE athlete_id IS NOT NULL)
+"""
+
 ENTRY_COUNTRY_MISMATCH_SQL = f"""
 WITH {_SR}, {_SB}
 SELECT sr.athlete_id, sr.country_noc AS entry_noc, sb.country_noc AS bio_noc, count(*) AS n_rows

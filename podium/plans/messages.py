@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.functions.codec import decode_json, encode_row
+from podium.functions.codec import decode_json, encode_row, is_json_object
 from podium.schemas import EVENTS_SCHEMA, RESULTS_SCHEMA
 from podium.sources.messages import encode_messages, write_messages
 from podium.sources.tables import read_table
@@ -107,6 +107,58 @@ def message_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_messages(read_table(spark, tables_dir, "result_messages"))
 
 
+def field_types(text: Column) -> Column:
+    """Top-level fields of a JSON object text as an array of (``field``, ``json_type``).
+
+    Types are string, integer (written without fraction or exponent), fraction, boolean, null, object and
+    array. Of a repeated name the last counts. Where an object further down repeats a name, types are
+    told by the texts alone, so a string such as "5" counts as an integer.
+    """
+    texts = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
+    kinds = F.map_values(F.from_json(text, T.MapType(T.StringType(), T.VariantType())))
+
+    def json_type(value: Column, kind: Column) -> Column:
+        nested = F.when(value.isNull(), "VOID").when(value.startswith("{"), "OBJECT").when(value.startswith("["), "ARRAY")
+        kind = F.coalesce(F.schema_of_variant(kind), nested, F.schema_of_variant(F.try_parse_json(value)), F.lit("STRING"))
+        return (
+            F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+            .when(value.rlike(r"^-?[0-9]+\z"), "integer").otherwise("fraction")
+        )
+
+    def entry(name: Column, at: Column) -> Column:
+        later = F.slice(F.map_keys(texts), at + 2, F.size(texts))
+        found = F.struct(name.alias("field"), json_type(F.get(F.map_values(texts), at), F.get(kinds, at)).alias("json_type"))
+        return F.when(~F.array_contains(later, name), found)
+
+    return F.filter(F.transform(F.map_keys(texts), entry), lambda e: e.isNotNull())
+
+
+def schema_drift(messages: DataFrame, schema: T.StructType = RESULTS_SCHEMA) -> DataFrame:
+    """Fields and JSON types that JSON object messages carry, against the declared ``schema``.
+
+    Per (``field``, ``json_type``): whether the field is ``declared``, ``n_messages`` with that pair, and
+    ``n_lost``, those whose value the decoded row lacks. Declared fields that a message lacks count
+    as ``absent``.
+    """
+    text, names = F.col("text"), F.array(*[F.lit(c) for c in schema.fieldNames()])
+    objects = messages.select(F.col("value").cast("string").alias("text")).filter(is_json_object(text))
+    decoded = objects.select(field_types(text).alias("found"), decode_json(text, schema).alias("row"))
+    missing = F.array_except(names, F.transform("found", lambda e: e["field"]))
+    absent = F.transform(missing, lambda c: F.struct(c.alias("field"), F.lit("absent").alias("json_type")))
+    null_fields = F.array_compact(F.array(*[F.when(F.col("row")[c].isNull(), F.lit(c)) for c in schema.fieldNames()]))
+    rows = decoded.select(null_fields.alias("null_fields"), F.inline(F.concat("found", absent)))
+    declared = F.array_contains(names, F.col("field"))
+    lost = ~F.col("json_type").isin("null", "absent") & (~declared | F.array_contains("null_fields", F.col("field")))
+    counts = rows.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(lost).alias("n_lost"))
+    return counts.select("field", "json_type", declared.alias("declared"), "n_messages", "n_lost")
+
+
+def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the result messages carry against the results schema, to find values lost in decoding."""
+    return schema_drift(read_table(spark, tables_dir, "result_messages"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _TEXT_FIELDS = ["edition", "country_noc", "sport", "event", "athlete", "pos", "medal", "isTeamSport"]
@@ -155,3 +207,20 @@ SELECT "partition", "offset", "timestamp", epoch_us(prev) - epoch_us("timestamp"
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM result_messages)
 WHERE prev > "timestamp"
 """
+
+_DECLARED = ", ".join(f"'{c}'" for c in RESULT_FIELDS)
+_INT_LOST = " OR ".join(
+    f"(field = '{c}' AND NOT (json_type = 'integer' AND TRY_CAST(json_extract_string(t, '$.\"{c}\"') AS {k}) IS NOT NULL))" for c, k in _INT_FIELDS.items()
+)
+MESSAGE_SCHEMA_DRIFT_SQL = f"""
+WITH o AS (SELECT decode(value) AS t FROM result_messages
+    WHERE try(json_valid(decode(value))) AND json_type(try_cast(decode(value) AS JSON)) = 'OBJECT'),
+  f AS (SELECT t, unnest(json_keys(t)) AS field FROM o),
+  k AS (SELECT t, field, CASE json_type(t, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer'
+      WHEN 'BIGINT' THEN 'integer' WHEN 'HUGEINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' ELSE 'array' END AS json_type FROM f
+    UNION ALL SELECT t, field, 'absent' FROM o, (SELECT unnest([{_DECLARED}]) AS field) WHERE NOT list_contains(json_keys(t), field))
+SELECT field, json_type, field IN ({_DECLARED}) AS declared, count(*) AS n_messages,
+  count(*) FILTER (WHERE json_type NOT IN ('null', 'absent') AND (field NOT IN ({_DECLARED}) OR {_INT_LOST})) AS n_lost
+FROM k GROUP BY field, json_type
+"""

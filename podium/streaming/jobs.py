@@ -7,6 +7,8 @@ with ``availableNow`` into sinks under a fresh run folder and returns what its s
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from podium.functions.codec import is_json_object
 from podium.functions.text import clean_string
 from podium.operators.cleaning import clean_text, prepare_dimension
 from podium.plans.analytics import distinct_estimate
-from podium.plans.messages import _decode_sql, decode_results
+from podium.plans.messages import _decode_sql, decode_results, replay_messages
 from podium.plans.refinement import PREPARE_BIO_DIMENSION_SQL
-from podium.schemas import EVENTS_SCHEMA, LANDING_SCHEMA, MEDALS, RESULTS_SCHEMA, STREAM_KEYS, TABLE_SCHEMAS
+from podium.schemas import BIO_SCHEMA, EVENTS_SCHEMA, LANDING_SCHEMA, MEDALS, RESULTS_SCHEMA, STREAM_KEYS, TABLE_SCHEMAS
 from podium.sources.landing import parse_records, split_records
-from podium.sources.messages import open_message_stream
-from podium.sources.tables import read_table, stream_path
-from podium.streaming.sinks import EpochTable, TopicSink, UpsertTable, fan_out
+from podium.sources.jdbc import read_jdbc
+from podium.sources.messages import open_message_stream, write_messages
+from podium.sources.tables import read_if_written, read_table, stream_path
+from podium.streaming.sinks import EpochTable, JdbcTable, TopicSink, UpsertTable, fan_out
 from podium.streaming.stats import run_to_end, start, stats_stream
 from podium.workspace import new_run_folder
 
@@ -102,10 +105,41 @@ def stream_stats_upsert_table(spark: SparkSession, tables_dir: str, work_dir: st
     return _stats_job(spark, tables_dir, work_dir, upsert=True).final()
 
 
-def stream_live_dimension(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Statistics stream whose dimension is read again at every trigger (not frozen), so
-    biographies added between triggers join from then on."""
-    return _stats_job(spark, tables_dir, work_dir, freeze=False).final()
+def database_dimension(spark: SparkSession, options: Mapping[str, str], num_partitions: int = 4) -> DataFrame:
+    """The biography dimension in a database, which a stream reads again at every trigger.
+
+    Biographies added or changed between triggers join from then on. (The files of a Parquet table are
+    listed once, when a stream starts.)
+    """
+    return prepare_dimension(read_jdbc(spark, options, BIO_SCHEMA, partition_column="athlete_id", num_partitions=num_partitions))
+
+
+def statistics_application(
+    spark: SparkSession,
+    bio: Mapping[str, str],
+    results: Mapping[str, str],
+    statistics: Mapping[str, str],
+    root: str,
+    max_messages: int | None = None,
+) -> DataFrame:
+    """The whole streaming application between a database, a message topic and a statistics table.
+
+    Reads the results table, writes each row as a message to the input topic, streams the topic from its
+    first message and joins it with the biographies, read again at every trigger. Each trigger writes the
+    current statistics to the output topic, then to the statistics table. ``bio``, ``results`` and
+    ``statistics`` are the JDBC options of the three tables; topics and checkpoint live under ``root``.
+    ``max_messages`` caps the messages of a trigger. Called again with the same ``root``, it goes on where
+    it stopped. Returns the statistics of the last trigger, read back from the database.
+    """
+    topic = f"{root}/event-results-in"
+    if read_if_written(spark, topic) is None:
+        rows = read_jdbc(spark, results, RESULTS_SCHEMA, partition_column="result_id", num_partitions=4)
+        write_messages(replay_messages(rows), topic, max_records_per_file=max_messages)
+    messages = open_message_stream(spark, topic, max_files_per_trigger=1 if max_messages else None)
+    table = JdbcTable(statistics)
+    sink = fan_out(TopicSink(f"{root}/stats-topic"), table)
+    run_to_end(start(stats_stream(messages, database_dimension(spark, bio)), sink, f"{root}/checkpoint"))
+    return table.latest(spark)
 
 
 def stream_events_by_segment(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -7,15 +7,15 @@ first attempt wrote instead of adding to it.
                    only that partition (dynamic partition overwrite).
 * ``TopicSink``    statistics rows as JSON messages tagged with ``epoch_id``, to Kafka or to an
                    epoch-partitioned message folder.
-* ``JdbcTable``    append to a database table in one transaction per epoch, skipping epochs the
-                   table already holds.
+* ``JdbcTable``    database table written in parallel, each epoch made visible by one commit row.
 * ``UpsertTable``  current table keyed by group columns: each epoch's rows replace the rows of
                    the same groups, kept as one Parquet version per epoch.
 """
 
 from __future__ import annotations
 
-import re
+import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,38 +113,51 @@ class TopicSink:
 
 
 class JdbcTable:
-    """Append each epoch to a database table, once.
+    """Each epoch's rows in a database table, written by many tasks and made visible by one commit.
 
-    Connection settings (url, dbtable, user, password, driver) come from the caller. The epoch
-    is written from one partition, so the JDBC writer commits it in one transaction; an epoch
-    already present in the table (a replay after a failure) is skipped. Epochs count from 0 for each
-    checkpoint, so every row carries ``run_id``: give each checkpoint a number of its own.
+    Connection settings (url, dbtable, user, password, driver) come from the caller. Every write adds its
+    rows under an ``attempt`` number of its own; one row in the table ``<dbtable>_COMMITS``, written
+    last, makes them count. Readers take the last committed attempt of each epoch, so a replayed epoch
+    replaces its rows and half-written ones never show.
+
+    Epochs count from 0 for each checkpoint. ``run_id`` tells checkpoints apart; by default it comes from the
+    streaming query's id, which a checkpoint keeps over restarts.
     """
 
-    def __init__(self, options: Mapping[str, str], run_id: int = 0):
+    def __init__(self, options: Mapping[str, str], run_id: int | None = None):
         self.options = dict(options)
         self.run_id = run_id
 
-    def stored_max_epoch(self, spark: SparkSession) -> int:
-        """Greatest epoch of this run already in the table (computed by the database), -1 if none."""
-        opts = {k: v for k, v in self.options.items() if k != "createTableColumnTypes"}
-        try:
-            stored = spark.read.format("jdbc").options(**opts).option("pushDownAggregate", "true").load()
-            row = stored.filter(F.col("run_id") == self.run_id).agg(F.max("epoch_id")).first()
-        except Exception as error:
-            if re.search(r"(?i)not exist|doesn't exist|invalid object name|not found", str(error)):
-                return -1  # the table is made by the first write
-            raise
-        return -1 if row is None or row[0] is None else int(row[0])
+    def _run_id(self, spark: SparkSession) -> int:
+        if self.run_id is None:
+            query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            return uuid.UUID(query).int >> 65 if query else 0
+        return self.run_id
+
+    def _commits(self) -> dict[str, str]:
+        kept = {k: v for k, v in self.options.items() if k != "createTableColumnTypes"}
+        return kept | {"dbtable": f"{self.options['dbtable']}_COMMITS"}
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        if self.stored_max_epoch(df.sparkSession) >= epoch_id:
-            return
-        _with_epoch(df, epoch_id).withColumn("run_id", F.lit(self.run_id)).coalesce(1).write.format("jdbc").options(**self.options).mode("append").save()
+        spark = df.sparkSession
+        marks = {"run_id": self._run_id(spark), "attempt": time.time_ns()}
+        rows = _with_epoch(df, epoch_id).withColumns({k: F.lit(v).cast("long") for k, v in marks.items()})
+        rows.write.format("jdbc").options(**self.options).mode("append").save()
+        commit = spark.range(1).select(F.lit(int(epoch_id)).cast("long").alias("epoch_id"), *[F.lit(v).cast("long").alias(k) for k, v in marks.items()])
+        commit.coalesce(1).write.format("jdbc").options(**self._commits()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all committed epochs, with ``epoch_id`` and ``run_id``."""
         opts = {k: v for k, v in self.options.items() if k != "createTableColumnTypes"}
-        return spark.read.format("jdbc").options(**opts).load()
+        commits = spark.read.format("jdbc").options(**self._commits()).load().toDF("epoch_id", "run_id", "attempt")
+        last = commits.groupBy("run_id", "epoch_id").agg(F.max("attempt").alias("attempt"))
+        return spark.read.format("jdbc").options(**opts).load().join(last, ["run_id", "epoch_id", "attempt"], "left_semi").drop("attempt")
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The rows of the last committed epoch."""
+        commits = spark.read.format("jdbc").options(**self._commits()).load().toDF("epoch_id", "run_id", "attempt")
+        run, epoch = commits.agg(F.max_by(F.struct("run_id", "epoch_id"), "attempt")).first()[0]
+        return self.read(spark).filter((F.col("run_id") == run) & (F.col("epoch_id") == epoch)).drop("run_id")
 
 
 class UpsertTable:

@@ -7,6 +7,7 @@ from podium.functions.codec import decode_json, is_json_object
 from podium.functions.dates import edition_season, edition_year, parse_compact_date
 from podium.functions.numbers import decimal_number, finite_decimal, weight_kg
 from podium.functions.text import clean_string, is_blank
+from podium.plans.messages import field_types, schema_drift
 from podium.schemas import RESULTS_SCHEMA
 
 
@@ -113,3 +114,26 @@ def test_text_fields_take_the_json_text_of_other_values(spark, ansi):
 def test_infinite_measures_are_no_numbers(spark, ansi):
     assert one_col(spark, ["1e999", "-1e999", "1e3"], decimal_number) == [None, None, 1000.0]
     assert one_col(spark, ["9" * 400, "63-70", "70."], weight_kg) == [None, 66.5, 70.0]
+
+
+def test_field_types_of_odd_objects(spark):
+    # made-up messages for the test
+    vals = [
+        '{"athlete_id": 7, "x": 7.0, "y": 1e2, "z": 99999999999999999999, "t": "5", "b": false, "n": null, "o": {"a": 1}, "l": []}',
+        '{"x": 1, "x": "last"}',
+        '{"o": {"a": 1, "a": 2}, "x": 3}',
+        "{}",
+    ]
+    got = [{e.field: e.json_type for e in found} for found in one_col(spark, vals, lambda c: field_types(F.col(c) if isinstance(c, str) else c))]
+    first = ["integer", "fraction", "fraction", "integer", "string", "boolean", "null", "object", "array"]
+    assert got == [dict(zip(["athlete_id", "x", "y", "z", "t", "b", "n", "o", "l"], first)), {"x": "string"}, {"o": "object", "x": "integer"}, {}]
+
+
+def test_values_lost_in_decoding_are_counted(spark):
+    # made-up messages for the test
+    vals = ['{"athlete_id": "7", "extra": 1}', '{"athlete_id": 7, "edition_id": 3000000000}', "[1]", None]
+    msgs = spark.createDataFrame([(v and bytearray(v.encode()),) for v in vals], "value binary")
+    got = {(r.field, r.json_type): (r.n_messages, r.n_lost) for r in schema_drift(msgs).collect()}
+    assert got["athlete_id", "string"] == (1, 1) and got["athlete_id", "integer"] == (1, 0)
+    assert got["extra", "integer"] == (1, 1) and got["edition_id", "integer"] == (1, 1) and got["edition_id", "absent"] == (1, 0)
+    assert all(sum(n for (f, _), (n, _) in got.items() if f == c) == 2 for c in RESULTS_SCHEMA.fieldNames())

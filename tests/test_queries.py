@@ -29,6 +29,8 @@ BATCH = [
     (refinement.edition_id_repair, refinement.EDITION_ID_REPAIR_SQL),
     (refinement.pos_status_parse, refinement.POS_STATUS_PARSE_SQL),
     (analytics.medal_table_by_edition, analytics.MEDAL_TABLE_BY_EDITION_SQL),
+    (analytics.medal_table_all_time, analytics.MEDAL_TABLE_ALL_TIME_SQL),
+    (analytics.match_unlinked_results, analytics.MATCH_UNLINKED_RESULTS_SQL),
     (analytics.top_medalists, analytics.TOP_MEDALISTS_SQL),
     (analytics.top_medalists_per_sport, analytics.TOP_MEDALISTS_PER_SPORT_SQL),
     (analytics.athlete_career_summary, analytics.ATHLETE_CAREER_SUMMARY_SQL),
@@ -45,6 +47,7 @@ BATCH = [
     (analytics.weight_from_height_fit, analytics.WEIGHT_FROM_HEIGHT_FIT_SQL),
     (analytics.impute_missing_weight, analytics.IMPUTE_MISSING_WEIGHT_SQL),
     (messages.decode_result_messages, messages.DECODE_RESULT_MESSAGES_SQL),
+    (messages.message_schema_drift, messages.MESSAGE_SCHEMA_DRIFT_SQL),
     (messages.message_roundtrip, messages.MESSAGE_ROUNDTRIP_SQL),
     (messages.dedupe_redelivered_messages, messages.DEDUPE_REDELIVERED_MESSAGES_SQL),
     (messages.decode_events_props, messages.DECODE_EVENTS_PROPS_SQL),

@@ -6,12 +6,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from podium.schemas import MESSAGE_SCHEMA
+from podium.plans.analytics import stats_by_athlete_noc_batch
+from podium.schemas import BIO_SCHEMA, MESSAGE_SCHEMA, STREAM_STATS_SCHEMA
 from podium.sources.messages import open_message_stream
-from podium.streaming.jobs import StatsRun, dedupe_stream, silver_stream, stream_decode_quarantine
+from podium.streaming.jobs import StatsRun, database_dimension, dedupe_stream, silver_stream, statistics_application, stream_decode_quarantine
 from podium.streaming.sinks import EpochTable, JdbcTable, UpsertTable, fan_out
-from podium.streaming.stats import run_to_end, start
-from tests.support import rows
+from podium.streaming.stats import run_to_end, start, stats_stream
+from tests.support import data_dir, rows
 
 
 def dim(spark):
@@ -110,19 +111,59 @@ def test_upsert_table_replay_is_idempotent(spark, scratch):
     assert sorted(map(tuple, u.current(spark).collect()), key=repr) == sorted([("a", 5), ("b", 1), (None, 9)], key=repr)
 
 
-def test_jdbc_table_skips_replayed_epoch(spark, scratch):
-    opts = {"url": f"jdbc:derby:{scratch}/db;create=true", "dbtable": "STATS", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    sink = JdbcTable(opts)
-    df = spark.createDataFrame([("judo", 3)], "sport string, n bigint")
-    sink(df, 0)
-    sink(df, 1)
-    sink(df, 1)
-    got = sorted((r["epoch_id"], r["sport"]) for r in sink.read(spark).collect())
-    assert got == [(0, "judo"), (1, "judo")]
-    JdbcTable(opts, run_id=1)(df, 0)  # a new checkpoint starts again from epoch 0
+def derby(folder, table):
+    return {"url": f"jdbc:derby:{folder}/db;create=true", "dbtable": table, "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_a_replayed_epoch_replaces_its_rows_in_the_database(spark, scratch):
+    sink = JdbcTable(derby(scratch, "STATS"), run_id=0)
+    first, again = (spark.createDataFrame([(s, 3)], "sport string, n bigint") for s in ("judo", "golf"))
+    sink(first, 0)
+    sink(first, 1)
+    sink(again, 1)
+    assert sorted((r.epoch_id, r.sport) for r in sink.read(spark).collect()) == [(0, "judo"), (1, "golf")]
+    # Rows without a commit, as a write that stopped leaves them, don't show.
+    lost = first.selectExpr("sport", "n", "2L epoch_id", "0L run_id", "5L attempt")
+    lost.write.format("jdbc").options(**derby(scratch, "STATS")).mode("append").save()
+    assert [(r.epoch_id, r.sport) for r in sink.latest(spark).collect()] == [(1, "golf")]
+    JdbcTable(derby(scratch, "STATS"), run_id=1)(first, 0)  # a new checkpoint starts again from epoch 0
     assert sink.read(spark).count() == 3
 
 
+def test_an_athlete_added_between_triggers_joins_from_then_on(spark, scratch):
+    # made-up athletes and messages for the test
+    bio = derby(scratch, "BIO")
+
+    def add(athlete_id):
+        row = (athlete_id, "a", "m", "4April1949", "180", "80", "x", "AAA", None, None)
+        spark.createDataFrame([row], BIO_SCHEMA).write.format("jdbc").options(**bio).mode("append").save()
+
+    add(1)
+    write_topic(spark, f"{scratch}/topic", message_rows(), 3)
+    counts = {}
+
+    def sink(df, epoch):
+        counts[epoch] = sum(r.athlete_count for r in df.collect())
+        if epoch == 0:
+            add(2)
+
+    messages = open_message_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    run_to_end(start(stats_stream(messages, database_dimension(spark, bio)), sink, f"{scratch}/checkpoint"))
+    assert counts == {0: 5, 1: 15, 2: 25}
+
+
+def test_the_whole_application_runs_and_resumes(spark, scratch):
+    d = data_dir("sf0.001")
+    bio, results = derby(scratch, "BIO"), derby(scratch, "RESULTS")
+    for options, name in ((bio, "athlete_bio"), (results, "athlete_event_results")):
+        spark.read.parquet(f"{d}/{name}.parquet").write.format("jdbc").options(**options).save()
+    expected = rows(stats_by_athlete_noc_batch(spark, d))
+    for _ in range(2):
+        got = statistics_application(spark, bio, results, derby(scratch, "STATISTICS"), f"{scratch}/app", max_messages=1000)
+        assert got.select("epoch_id").distinct().first()[0] > 0
+        assert rows(got.select(*STREAM_STATS_SCHEMA.fieldNames())) == expected
+
+
 def test_fan_out_skips_empty_batches(spark, scratch):
     seen = []
     fan_out(lambda df, e: seen.append(e))(spark.createDataFrame([], "a int"), 0)
