@@ -9,7 +9,7 @@ first attempt wrote instead of adding to it.
                    epoch-partitioned message folder.
 * ``JdbcTable``    database table written in parallel, each epoch made visible by one commit row.
 * ``UpsertTable``  current table keyed by group columns: each epoch's rows replace the rows of
-                   the same groups, kept as one Parquet version per epoch.
+                   the same groups, in the hash buckets they fall in.
 """
 
 from __future__ import annotations
@@ -23,14 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.functions.codec import encode_row
-from podium.operators.joins import null_safe_join
+from podium.sources.buckets import BucketedTable
 from podium.sources.tables import read_if_written
 
 Sink = Callable[[DataFrame, int], None]
 
-# Partition column of the versions an UpsertTable keeps (one folder per epoch).
-VERSION = "upsert_version"
-
 
 def fan_out(*sinks: Sink, skip_empty: bool = True) -> Sink:
     """One ``foreachBatch`` function writing each micro-batch to every sink, in order.
@@ -163,28 +160,15 @@ class JdbcTable:
 class UpsertTable:
     """Current table with one row per key; each epoch's rows replace the rows of their keys.
 
-    Version ``upsert_version=N`` holds the whole table after epoch N: the newest older version minus the
-    keys in the batch, plus the batch. Keys compare null-safe. A replayed epoch rebuilds its
-    version from the same older version, so replays do not change the result.
+    Only the hash buckets that an epoch touches are written anew. A replayed epoch starts again from the
+    versions before it, so replays do not change the result.
     """
 
     def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path
-        self.keys = list(keys)
+        self.table = BucketedTable(path, keys)
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        spark = df.sparkSession
-        merged = df
-        versions = read_if_written(spark, self.path)
-        if versions is not None:
-            prev = versions.filter(F.col(VERSION) < epoch_id).agg(F.max(VERSION)).first()[0]
-            if prev is not None:
-                current = versions.filter(F.col(VERSION) == prev).drop(VERSION)
-                kept = null_safe_join(current, df.select(*self.keys), self.keys, how="left_anti")
-                merged = kept.unionByName(df)
-        merged.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={int(epoch_id)}")
+        self.table.upsert(df, epoch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        versions = spark.read.parquet(self.path)
-        last = versions.agg(F.max(VERSION)).first()[0]
-        return versions.filter(F.col(VERSION) == last).drop(VERSION)
+        return self.table.read(spark)

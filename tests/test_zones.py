@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans.landing import history, infer_types, land_new_files, landed_bio_updates, merge_updates
+from podium.plans.landing import current_dimension, history, infer_types, land_new_files, landed_bio_updates, merge_updates
 from podium.plans.medallion import batch_run, land, refine_zone
 from podium.schemas import BIO_SCHEMA, LANDING_SCHEMA, RESULTS_SCHEMA
+from podium.sources.buckets import BucketedTable
 from podium.sources.landing import parse_landed
 from podium.sources.tables import write_zone
 from tests.support import data_dir, rows
@@ -133,3 +134,28 @@ def test_infer_types(spark):
 def test_land_reads_back_canonical_schema(spark, scratch):
     out = land(landing(spark), "athlete_bio", f"{scratch}/bronze")
     assert out.schema == BIO_SCHEMA
+
+
+def test_an_update_rewrites_only_the_buckets_it_touches(spark, scratch):
+    table = BucketedTable(scratch, ["k"], buckets=8)
+    table.upsert(spark.range(1000).selectExpr("id k", "0 v"))
+    before = table._current(spark)
+    touched = table.upsert(spark.createDataFrame([(5, 1), (None, 2)], "k long, v int"))
+    after = table._current(spark)
+    assert 0 < len(touched) <= 2 and {b for b in after if after[b] != before[b]} == set(touched)
+    table = BucketedTable(scratch, ["k"], buckets=3)  # the table keeps the number it began with
+    table.upsert(spark.createDataFrame([(6, 3)], "k long, v int"))
+    changed = {r.k: r.v for r in table.read(spark).filter("v > 0").collect()}
+    assert changed == {5: 1, None: 2, 6: 3} and table.read(spark).count() == 1001
+
+
+def test_upserted_biographies_feed_the_dimension(spark, scratch):
+    # made-up biographies for the test
+    def row(i, height, weight, noc):
+        return (i, "Ada", "f", "4April1949", height, weight, "x", noc, None, None)
+
+    base = spark.createDataFrame([row(1, "170", "63-70", "AAA"), row(2, "180", "80", "BBB"), row(3, None, "70", "CCC")], BIO_SCHEMA)
+    content = ",".join(BIO_SCHEMA.fieldNames()) + "\n2,Ada,f,1949,,80,x,BBB,,\n3,Ada,f,1949,165,70.5,x,DDD,,\n"
+    files = spark.createDataFrame([("a.csv", "athlete_bio", content, dt.datetime(2026, 1, 1))], LANDING_SCHEMA)
+    got = current_dimension(merge_updates(spark, base, files, scratch)).collect()
+    assert {(r.athlete_id, r.height, r.weight, r.athlete_country_noc, str(r.born)) for r in got} == {(1, 170.0, 66.5, "aaa", "1949-04-04"), (3, 165.0, 70.5, "ddd", "None")}
