@@ -48,6 +48,10 @@ _VALUE = re.compile(
     rf"""(?i)>?\s*(?:"{_SCHEME}((?:\\.|[^"\\\r\n])+)"|'{_SCHEME}((?:\\.|[^'\\\r\n])+)'|`{_SCHEME}([^`\r\n]+)`|["'`]?{_SCHEME}(\S*[^\s"'`,;)\]}}>]))""".encode()
 )
 
+#: The user part of an address such as scheme://user:password@host, up to the password.
+_USER = r"://[^\s/:@]*:"
+_USER_BEFORE, _PASSWORD = re.compile(_USER.encode() + rb"\Z"), re.compile(rb"([^\s@/]+)@")
+
 
 def features(text: bytes, start: int, end: int, dictionary: frozenset[str]) -> list[float]:
     """Describe a candidate by its own characters and what stands around it."""
@@ -67,13 +71,14 @@ def features(text: bytes, start: int, end: int, dictionary: frozenset[str]) -> l
         float(own.count(b"/")),
         float(before[-1:] in ("/", ".", "@", "\\", "#", "&") or after[:1] in ("@", "\\") or re.match(r"\.\w", after) is not None),
         float(re.search(rf"(?i)([=:]>?\s*[\"'`]?{_SCHEME}|\bbearer\s+)$", before) is not None),
+        float(after[:1] == "@" and re.search(_USER + "$", before) is not None),
         float(any(w in CREDENTIAL_WORDS.split() for w in near)),
         float(any(w in OTHER_WORDS.split() for w in near)),
     ]
 
 
 def _assigned(buf: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Byte ranges of the values that follow a credential's name and = or :."""
+    """Byte ranges of the values that follow a credential's name and = or :, and of passwords in addresses."""
     sign = (buf == ord("=")) | (buf == ord(":"))
     last = np.flatnonzero(sign & ~np.append(sign[1:], False))
     row = np.searchsorted(offsets, last, "right") - 1
@@ -83,13 +88,16 @@ def _assigned(buf: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]
             value = _VALUE.match(text, at + 1, high)
             if value:
                 yield value.span(value.lastindex)
+        elif _USER_BEFORE.search(text, max(low, at - 256), at + 1) and (value := _PASSWORD.match(text, at + 1, high)):
+            yield value.span(1)
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", dictionary: str = NAME_WORDS) -> DataFrame:
     """Strings that may be credentials.
 
     These are runs of at least ``LEAST_LENGTH`` letters, digits and +/_- that hold a digit, and the
-    quoted or unbroken value assigned to a credential's name, whatever its length and characters. A run
+    quoted or unbroken value assigned to a credential's name, or the password before the host of an
+    address, whatever its length and characters. A run
     within such a value is a candidate of its own.
 
     Returns (``id``, ``start``, ``value``, ``before``, ``features``); ``start`` counts UTF-8 bytes.
@@ -133,7 +141,8 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def known_label(value: Column, before: Column) -> Column:
     """Label findings that are surely credentials (1) or surely harmless (0); all others get null.
 
-    Credentials have a public format, are assigned to a credential's name or follow "Bearer". Harmless
+    Credentials have a public format, are assigned to a credential's name, follow "Bearer" or stand as the
+    password in an address. Harmless
     are placeholders and plain function words, card and phone numbers, digests named as such, and paths.
     """
     issued = value.rlike(r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[0-9A-Za-z-]{10,}$|^[sr]k_live_[0-9A-Za-z]{16,}$")
@@ -143,7 +152,8 @@ def known_label(value: Column, before: Column) -> Column:
     number = value.rlike(r"^[0-9][0-9/_+-]*$")
     digest = value.rlike(r"^[0-9a-fA-F]{32,128}$") & before.rlike(r"(?i)(md5|sha-?[0-9]*|digest|checksum|hash|commit|revision)[\"'`]?\s*[=:]?\s*[\"'`]?$")
     path = (value.rlike("^/[^/]+/") | before.rlike(r"(^|[\s\"'`(=<])([a-z]+://|www\.|[.~]{0,2}/|[A-Za-z]:\\)\S*$")) & ~value.rlike("[A-Za-z0-9+_-]{20}")
-    return F.when(placeholder, 0.0).when(issued, 1.0).when(assigned & ~word, 1.0).when(~assigned & (number | digest | path), 0.0)
+    password = before.rlike(_USER + "$")
+    return F.when(placeholder, 0.0).when(issued | password, 1.0).when(assigned & ~word, 1.0).when(~assigned & (number | digest | path), 0.0)
 
 
 def train(findings: DataFrame, label_col: str = "label", trees: int = 30, depth: int = 8) -> RandomForestClassificationModel | None:
@@ -169,13 +179,20 @@ def judge(found: DataFrame, forest: RandomForestClassificationModel | None, labe
     return scored.withColumn("secret", F.col("score") >= 0.5)
 
 
-def secret_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def secret_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", labels: DataFrame | None = None) -> DataFrame:
     """Judge every candidate of the whole texts, with a forest trained on this corpus's own findings.
 
+    ``labels`` (``value``, ``label``: 1 for a credential, 0 for none) marks findings that people have looked
+    at; the others are labelled by ``known_label``.
+
     Returns (``id_col``, ``start``, ``value``, ``score``, ``secret``), a row per candidate. Null and
     empty texts have none; repeated rows repeat their findings; other columns are ignored.
     """
-    found = cut_lineage(candidates(docs, id_col, text_col).withColumn("label", known_label(F.col("value"), F.col("before"))))
+    found = candidates(docs, id_col, text_col).withColumn("label", known_label(F.col("value"), F.col("before")))
+    if labels is not None:
+        marks = labels.groupBy("value").agg(F.max("label").cast("double").alias("marked"))
+        found = found.join(marks, "value", "left").withColumn("label", F.coalesce("marked", "label")).drop("marked")
+    found = cut_lineage(found)
     return judge(found, train(found)).select(F.col("id").alias(id_col), "start", "value", "score", "secret")
 
 

@@ -241,6 +241,27 @@ def test_credentials_under_other_names_are_masked(spark):
     assert [x[0] for x in labels.select(secrets.known_label(F.col("value"), F.col("before"))).collect()] == [None, 0, 0, 1]
 
 
+def test_passwords_in_addresses_are_masked(spark):
+    # made-up credentials for the test
+    r = random.Random(7)
+    rows = [(i, f"see token = {r.getrandbits(160):040x} and {r.randrange(10**15, 10**16)} end https://a.example/{r.getrandbits(64):016x}/x", "", "") for i in range(60)]
+    address = "postgres://admin:Sup3rSecretPw9@db.host/x and https://host:8080/path and ftp://u:pw@h"
+    docs = spark.createDataFrame([*rows, *[(100 + i, address, "", "") for i in range(5)]], SCHEMA)
+    masked = {m.doc_id: m.text for m in secrets.mask_secrets(docs, secrets.secret_findings(docs)).collect()}
+    assert masked[100] == "postgres://admin:[secret]@db.host/x and https://host:8080/path and ftp://u:[secret]@h"
+
+
+def test_given_labels_train_the_forest(spark):
+    # made-up identifiers for the test
+    r = random.Random(8)
+    values = ["".join(r.choices("ABCDEF0123456789", k=24)) if i % 2 else "".join(r.choices("0123456789_abc", k=14)) + "1" for i in range(120)]
+    docs = spark.createDataFrame([(i, f"word {v} word", "", "") for i, v in enumerate(values)], SCHEMA)
+    labels = spark.createDataFrame([(v, float(i % 2)) for i, v in enumerate(values) if i % 3], "value string, label double")
+    got = {x.doc_id: x.secret for x in secrets.secret_findings(docs, labels=labels).collect()}
+    held = [i for i in range(120) if not i % 3]
+    assert np.mean([got[i] == bool(i % 2) for i in held]) > 0.95
+
+
 def test_a_short_secret_leaves_other_words_alone(spark):
     # a made-up credential for the test
     docs = spark.createDataFrame([(1, "a cat, pwd=a", "", "")], SCHEMA)
