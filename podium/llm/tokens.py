@@ -55,7 +55,7 @@ class Encoder:
     texts with special tokens or runs of mixed white space, and all texts of other kinds of tokenizers.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tiktoken
         from tokenizers import Tokenizer
@@ -76,6 +76,7 @@ class Encoder:
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words not met since the last half of the memory filled
         self.max_words = max_words
 
     def _whole(self, text: str) -> bytes:
@@ -83,6 +84,9 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember new words that follow a space."""
+        if known := {w: self.older[w] for w in words if w in self.older}:
+            self.later.update(known)
+            words = words.difference(known)
         common = [w for w in words if _COMMON.fullmatch(w)]
         if common:  # in one text, kept apart by a special token
             between, between_id = self.mark
@@ -99,9 +103,9 @@ class Encoder:
         if not self.fast or _RUN.search(text) or self.special.search(text):
             return self._whole(text)
         first, *words = text.split(" ")
-        if len(self.first) + len(self.later) > self.max_words:
+        if len(self.first) + len(self.later) > self.max_words // 2:
             self.first.clear()
-            self.later.clear()
+            self.older, self.later = self.later, {}
         if first not in self.first:
             self.first[first] = self._whole(first)
         if new := set(words).difference(self.later):
