@@ -49,8 +49,7 @@ def finite_decimal(col: Column | str) -> Column:
 def weight_kg(col: Column | str) -> Column:
     """Silver weight: midpoint of an integer range, value of a plain number, else null.
 
-    A column that is already numeric passes through as a double, so refining a refined
-    zone again keeps its weights.
+    Takes text; ``repair_weight`` leaves columns that are numbers already as they are.
     """
     # A plain number is a range whose two ends are the same text.
     ends = F.split(_col(col).cast("string"), "-")

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.numbers import finite_decimal
-from podium.operators.cleaning import clean_text, conform, refine
+from podium.operators.cleaning import clean_text, refine
 from podium.operators.joins import enrich
 from podium.operators.stats import paired_stats
-from podium.schemas import BIO_SCHEMA, GOLD_KEYS, RESULTS_SCHEMA, TABLE_SCHEMAS
+from podium.schemas import GOLD_KEYS, TABLE_SCHEMAS
 from podium.sources.landing import parse_landed
 from podium.sources.tables import read_table, table_path, write_zone
 from podium.workspace import new_run_folder
@@ -190,16 +190,6 @@ def clean_text_bio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_text(read_table(spark, tables_dir, BIO))
 
 
-def conform_bio(df: DataFrame) -> DataFrame:
-    """Bring a biography frame to the canonical schema by column name."""
-    return conform(df, BIO_SCHEMA)
-
-
-def conform_results(df: DataFrame) -> DataFrame:
-    """Bring an event-results frame to the canonical schema by column name."""
-    return conform(df, RESULTS_SCHEMA)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 # Plain-SQL statements of what the jobs above return, over the exported tables registered as
 # views under their table names. Tests run them in DuckDB and compare with the Spark result.

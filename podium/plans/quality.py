@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from podium.functions.numbers import NUMBER_PATTERN, RANGE_PATTERN
 from podium.functions.text import clean_string, is_blank
 from podium.operators.cleaning import refine
+from podium.plans.medallion import SILVER_RESULTS_SQL
 from podium.schemas import MEDALS, TABLE_SCHEMAS
 from podium.sources.landing import misfit_records
 from podium.sources.tables import read_table, write_zone
@@ -80,14 +81,9 @@ def bio_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("value").alias("n_distinct"),
         F.max(F.when(is_text, F.char_length("value"))).cast("int").alias("max_length"),
     )
-    return prof.select(
-        "column_name",
-        F.col("n_rows").cast("long"),
-        F.col("n_null").cast("long"),
-        F.col("n_blank").cast("long"),
-        F.col("n_distinct").cast("long"),
-        "max_length",
-    )
+    columns = spark.createDataFrame([(c,) for c in bio.columns], "column_name string")  # an empty table has columns, too
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_null", "n_blank", "n_distinct")]
+    return columns.join(prof, "column_name", "left").select("column_name", *counts, "max_length")
 
 
 def weight_form(col: F.Column) -> F.Column:
@@ -133,3 +129,24 @@ def medal_pos_consistency(spark: SparkSession, tables_dir: str, work_dir: str |
     root = work_dir or new_run_folder(spark, "validation")
     flags = medal_pos_flags(refine(read_table(spark, tables_dir, "athlete_event_results")))
     return write_zone(flags, f"{root}/medal_pos_flags")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_PROFILE = """SELECT '{0}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {0} IS NULL) AS n_null,
+  count(*) FILTER (WHERE {1} AND regexp_full_match(CAST({0} AS VARCHAR), '[\\s\\p{{Z}}]*')) AS n_blank,
+  count(DISTINCT {0}) AS n_distinct, CAST(max(CASE WHEN {1} THEN length(CAST({0} AS VARCHAR)) END) AS INTEGER) AS max_length FROM athlete_bio"""
+BIO_COLUMN_PROFILE_SQL = " UNION ALL ".join(_PROFILE.format(f.name, str(isinstance(f.dataType, T.StringType)).lower()) for f in TABLE_SCHEMAS["athlete_bio"].fields)
+
+WEIGHT_FORM_PROFILE_SQL = """
+SELECT stage, CASE WHEN w IS NULL THEN 'missing' WHEN regexp_full_match(w, '[0-9]+-[0-9]+') THEN 'range'
+  WHEN regexp_full_match(w, '[0-9]+\\.?[0-9]*') THEN 'number' ELSE 'other' END AS form, count(*) AS n_rows
+FROM (SELECT 'raw' AS stage, weight AS w FROM athlete_bio UNION ALL SELECT 'clean', trim(lower(weight)) FROM athlete_bio)
+GROUP BY stage, form
+"""
+
+MEDAL_POS_CONSISTENCY_SQL = f"""
+WITH sr AS ({SILVER_RESULTS_SQL}), p AS (SELECT *, CASE medal WHEN 'gold' THEN '1' WHEN 'silver' THEN '2' WHEN 'bronze' THEN '3' END AS place FROM sr)
+SELECT result_id, athlete_id, pos, medal, CASE WHEN place IS NULL THEN 'unknown_medal' ELSE 'pos_mismatch' END AS reason
+FROM p WHERE medal IS NOT NULL AND (place IS NULL OR pos IS NULL OR pos NOT IN (place, '=' || place))
+"""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.dates import parse_compact_date
@@ -14,8 +12,6 @@ from podium.operators.cleaning import cast_measures, dedupe, prepare_dimension,
 from podium.plans.medallion import SILVER_BIO_SQL, SILVER_RESULTS_SQL, _clean
 from podium.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def clean_text_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text lower-cased and stripped of U+0020 spaces at both ends."""
@@ -54,16 +50,14 @@ def dedupe_results_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe(read_table(spark, tables_dir, "athlete_event_results"))
 
 
-def prepare_bio_dimension(spark: SparkSession, tables_dir: str, log_count: bool = True) -> DataFrame:
+def prepare_bio_dimension(spark: SparkSession, tables_dir: str, kept: Observation | None = None) -> DataFrame:
     """The biography dimension of the streaming statistics.
 
-    With ``log_count`` the number of kept rows is logged as a load metric; that costs one extra
-    pass over the biographies, so callers that do not need the metric switch it off.
+    ``kept`` takes the number of its rows (``rows``) as a load metric from the first job that reads it,
+    without a pass of its own.
     """
     dim = prepare_dimension(read_table(spark, tables_dir, "athlete_bio"))
-    if log_count:
-        log.info("kept %d biography rows for the dimension", dim.count())
-    return dim
+    return dim.observe(kept, F.count(F.lit(1)).alias("rows")) if kept else dim
 
 
 def bio_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,11 +72,6 @@ EVENTS_SCHEMA = T.StructType(
     ]
 )
 
-# Silver biography: weight repaired to a number, everything else still text.
-SILVER_BIO_SCHEMA = T.StructType(
-    [f if f.name != "weight" else T.StructField("weight", T.DoubleType()) for f in BIO_SCHEMA]
-)
-
 # Prepared dimension of the streaming join (measures typed, NOC renamed).
 DIMENSION_COLUMNS = ["athlete_id", "name", "sex", "born", "height", "weight", "country", "athlete_country_noc"]
 
@@ -93,8 +88,6 @@ STREAM_STATS_SCHEMA = T.StructType(
     ]
 )
 
-GOLD_COLUMNS = ["sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp"]
-
 # Group keys of the two statistics: the batch gold zone groups by the country the athlete
 # entered for in the result, the streaming statistics by the biography's country.
 GOLD_KEYS = ["sport", "medal", "sex", "country_noc"]

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podium.functions.codec import encode_row
 from podium.schemas import MESSAGE_SCHEMA
@@ -72,8 +71,3 @@ def open_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)
-
-
-def with_message_text(messages: DataFrame) -> DataFrame:
-    """Add ``text``: the message value read as UTF-8 text."""
-    return messages.withColumn("text", F.col("value").cast("string"))

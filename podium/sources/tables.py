@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -43,9 +48,12 @@ def write_zone(df: DataFrame, path: str, source: str | None = None) -> DataFrame
     """Replace the zone at ``path`` with ``df`` as Parquet and return the zone read back.
 
     Refuses to overwrite the zone it reads from: an overwrite clears the target before the
-    read finishes, which would destroy the source.
+    read finishes, which would destroy the source. The number of rows is logged as a load metric; the job
+    that writes them counts them on the way.
     """
     if source is not None and _same_path(source, path):
         raise ValueError(f"refusing to overwrite the source zone {path}")
-    df.write.mode("overwrite").parquet(path)
+    loaded = Observation()
+    df.observe(loaded, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    log.info("wrote %s rows to %s", loaded.get.get("rows"), path)
     return df.sparkSession.read.parquet(path)

@@ -8,6 +8,7 @@ first attempt wrote instead of adding to it.
 * ``TopicSink``    statistics rows as JSON messages tagged with ``epoch_id``, to Kafka or to an
                    epoch-partitioned message folder.
 * ``JdbcTable``    database table written in parallel, each epoch made visible by one commit row.
+* ``Publication``  several sinks as one: an epoch shows in all of them or in none.
 * ``UpsertTable``  current table keyed by group columns: each epoch's rows replace the rows of
                    the same groups, in the hash buckets they fall in.
 """
@@ -50,6 +51,28 @@ def fan_out(*sinks: Sink, skip_empty: bool = True) -> Sink:
     return run
 
 
+class Publication:
+    """Several sinks whose readers see an epoch in all of them or in none.
+
+    After the last sink has an epoch, its number is added to the list at ``path``; readers take listed
+    epochs only. A job that fails between two sinks repeats the epoch when it restarts.
+    """
+
+    def __init__(self, path: str, *sinks: Sink):
+        self.path = path
+        self.sinks = sinks
+
+    def __call__(self, df: DataFrame, epoch_id: int) -> None:
+        for sink in self.sinks:
+            sink(df, epoch_id)
+        _with_epoch(df.sparkSession.range(1), epoch_id).select("epoch_id").coalesce(1).write.mode("append").parquet(self.path)
+
+    def latest(self, spark: SparkSession) -> int | None:
+        """The newest epoch that all sinks hold, None before the first."""
+        listed = read_if_written(spark, self.path)
+        return None if listed is None else listed.agg(F.max("epoch_id")).first()[0]
+
+
 def _with_epoch(df: DataFrame, epoch_id: int) -> DataFrame:
     return df.withColumn("epoch_id", F.lit(int(epoch_id)).cast("long"))
 

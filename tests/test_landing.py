@@ -4,11 +4,17 @@ import csv
 import datetime as dt
 import io
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.plans.landing import land_csv_inferred, merge_updates
-from podium.schemas import BIO_SCHEMA, LANDING_SCHEMA, RESULTS_SCHEMA
-from podium.sources.landing import misfit_records, parse_landed, split_records, well_formed
+from podium.plans.refinement import prepare_bio_dimension
+from podium.schemas import BIO_SCHEMA, LANDING_SCHEMA, RESULTS_SCHEMA, TABLE_SCHEMAS
+from podium.sources.landing import misfit_records, parse_landed, read_csv_files, split_records, well_formed
+from podium.sources.tables import write_zone
+from tests.support import data_dir, rows
 
 FILES = [
     # (file_name, table_name, content): invented records with the dirt landed files carry
@@ -78,3 +84,34 @@ def test_merge_without_landed_files_can_be_repeated(spark, scratch):
     none = spark.createDataFrame([], LANDING_SCHEMA)
     for _ in range(2):
         assert [r.name for r in merge_updates(spark, base, none, f"{scratch}/bio").collect()] == ["ada"]
+
+
+@pytest.mark.parametrize("table", ["athlete_bio", "athlete_event_results"])
+def test_csv_files_read_as_their_landed_texts(spark, scratch, table):
+    files = spark.read.parquet(f"{data_dir('sf0.001')}/landing_csv.parquet").filter(F.col("table_name") == table)
+    for n, r in enumerate(files.collect()):
+        with open(f"{scratch}/{n}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(r.content)
+    schema = TABLE_SCHEMAS[table]
+    got = read_csv_files(spark, scratch, schema)
+    assert rows(got.drop("corrupt_record")) == rows(parse_landed(files, table, schema).select(*schema.fieldNames()))
+    guessed = dict(read_csv_files(spark, scratch).dtypes)
+    assert guessed["athlete_id"] == "int" and set(guessed) == set(schema.fieldNames())
+
+
+def test_records_that_do_not_fit_are_kept_as_text(spark, scratch):
+    # a made-up file for the test
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('a,b\n1,"x, ""q"" y"\nword,z\n3\n')
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    assert [tuple(r) for r in read_csv_files(spark, scratch, schema).collect()] == [(1, 'x, "q" y', None), (None, "z", "word,z"), (3, None, "3")]
+
+
+def test_load_metrics_come_from_the_job_that_writes(spark, scratch, caplog):
+    with caplog.at_level("INFO"):
+        write_zone(spark.range(7), f"{scratch}/z")
+        write_zone(spark.range(7).filter("id > 9"), f"{scratch}/none")
+    assert [r.getMessage().split(" to ")[0] for r in caplog.records if r.name == "podium.sources.tables"] == ["wrote 7 rows", "wrote 0 rows"]
+    kept = Observation()
+    dim = prepare_bio_dimension(spark, data_dir("sf0.001"), kept)
+    assert len(dim.collect()) == kept.get["rows"]

@@ -46,6 +46,9 @@ BATCH = [
     (analytics.events_by_segment, analytics.EVENTS_BY_SEGMENT_SQL),
     (analytics.weight_from_height_fit, analytics.WEIGHT_FROM_HEIGHT_FIT_SQL),
     (analytics.impute_missing_weight, analytics.IMPUTE_MISSING_WEIGHT_SQL),
+    (quality.bio_column_profile, quality.BIO_COLUMN_PROFILE_SQL),
+    (quality.weight_form_profile, quality.WEIGHT_FORM_PROFILE_SQL),
+    (quality.medal_pos_consistency, quality.MEDAL_POS_CONSISTENCY_SQL),
     (messages.decode_result_messages, messages.DECODE_RESULT_MESSAGES_SQL),
     (messages.message_schema_drift, messages.MESSAGE_SCHEMA_DRIFT_SQL),
     (messages.message_roundtrip, messages.MESSAGE_ROUNDTRIP_SQL),

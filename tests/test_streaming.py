@@ -4,13 +4,14 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.plans.analytics import stats_by_athlete_noc_batch
 from podium.schemas import BIO_SCHEMA, MESSAGE_SCHEMA, STREAM_STATS_SCHEMA
 from podium.sources.messages import open_message_stream
 from podium.streaming.jobs import StatsRun, database_dimension, dedupe_stream, silver_stream, statistics_application, stream_decode_quarantine
-from podium.streaming.sinks import EpochTable, JdbcTable, UpsertTable, fan_out
+from podium.streaming.sinks import EpochTable, JdbcTable, Publication, UpsertTable, fan_out
 from podium.streaming.stats import run_to_end, start, stats_stream
 from tests.support import data_dir, rows
 
@@ -164,6 +165,23 @@ def test_the_whole_application_runs_and_resumes(spark, scratch):
         assert rows(got.select(*STREAM_STATS_SCHEMA.fieldNames())) == expected
 
 
+def test_an_epoch_shows_in_all_sinks_or_in_none(spark, scratch):
+    first, second = EpochTable(f"{scratch}/first"), EpochTable(f"{scratch}/second")
+    df = spark.createDataFrame([(1,)], "a int")
+
+    def broken(df, epoch):
+        raise RuntimeError("stopped")
+
+    both = Publication(f"{scratch}/log", first, second)
+    assert both.latest(spark) is None
+    both(df, 0)
+    with pytest.raises(RuntimeError):
+        Publication(f"{scratch}/log", first, broken)(df, 1)
+    assert both.latest(spark) == 0
+    both(df, 1)
+    assert both.latest(spark) == 1 and first.latest(spark).count() == second.latest(spark).count() == 1
+
+
 def test_fan_out_skips_empty_batches(spark, scratch):
     seen = []
     fan_out(lambda df, e: seen.append(e))(spark.createDataFrame([], "a int"), 0)
