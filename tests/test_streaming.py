@@ -12,7 +12,7 @@ from podium.schemas import BIO_SCHEMA, MESSAGE_SCHEMA, STREAM_STATS_SCHEMA
 from podium.sources.messages import open_message_stream
 from podium.streaming.jobs import StatsRun, database_dimension, dedupe_stream, silver_stream, statistics_application, stream_decode_quarantine
 from podium.streaming.sinks import EpochTable, JdbcTable, Publication, UpsertTable, fan_out
-from podium.streaming.stats import run_to_end, start, stats_stream
+from podium.streaming.stats import live_statistics, run_to_end, start, stats_stream
 from tests.support import data_dir, rows
 
 
@@ -213,3 +213,21 @@ def test_a_table_of_many_parts_streams_like_one_file(spark, scratch):
     assert sorted(r.offset for r in stream_decode_quarantine(spark, f"{scratch}/parts", f"{scratch}/a").collect()) == [1, 2, 3]
     log.limit(1).write.parquet(f"{scratch}/good/result_messages.parquet")
     assert stream_decode_quarantine(spark, f"{scratch}/good", f"{scratch}/b").collect() == []
+
+
+def test_biographies_added_to_a_parquet_table_join_from_the_next_trigger_on(spark, scratch):
+    write_topic(spark, f"{scratch}/topic", message_rows(), 2)
+    dim(spark).filter("athlete_id = 1").coalesce(1).write.parquet(f"{scratch}/bio")
+
+    def add_second(stats, epoch_id):
+        if epoch_id == 0:
+            dim(spark).filter("athlete_id = 2").coalesce(1).write.mode("append").parquet(f"{scratch}/bio")
+
+    table = EpochTable(f"{scratch}/statistics")
+    sink = fan_out(live_statistics(f"{scratch}/sums", lambda session: session.read.parquet(f"{scratch}/bio"), table, add_second))
+    messages = open_message_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    run_to_end(start(messages, sink, f"{scratch}/checkpoint", mode="append"))
+    counts = {(r.epoch_id, r.sex): r.n for r in table.read(spark).groupBy("epoch_id", "sex").agg(F.sum("athlete_count").alias("n")).collect()}
+    in_second_half = sum(i % 4 == 1 for i in range(30, 60))
+    assert {k: n for k, n in counts.items() if k[1] == "f"} == {(1, "f"): in_second_half}
+    assert counts[1, "m"] == 2 * sum(i % 4 == 0 for i in range(60))
