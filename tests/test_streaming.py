@@ -231,3 +231,14 @@ def test_biographies_added_to_a_parquet_table_join_from_the_next_trigger_on(spar
     in_second_half = sum(i % 4 == 1 for i in range(30, 60))
     assert {k: n for k, n in counts.items() if k[1] == "f"} == {(1, "f"): in_second_half}
     assert counts[1, "m"] == 2 * sum(i % 4 == 0 for i in range(60))
+
+
+def test_capped_stream_keeps_its_state_in_few_parts_and_the_same_statistics(spark, scratch):
+    write_topic(spark, f"{scratch}/topic", message_rows(), 4)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    capped, plain = StatsRun(spark, f"{scratch}/capped"), StatsRun(spark, f"{scratch}/plain")
+    query = capped.run(open_message_stream(spark, f"{scratch}/topic", max_files_per_trigger=1), dim(spark), few_messages=True)
+    plain.run(open_message_stream(spark, f"{scratch}/topic"), dim(spark))
+    assert {p.stateOperators[0].numShufflePartitions for p in query.recentProgress if p.numInputRows} == {2}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert stats_of(capped) == stats_of(plain)
