@@ -130,7 +130,8 @@ class MedallionStore:
         changed.withColumn("timestamp", F.current_timestamp()).write.parquet(path)
 
     def _commit(self, entries: DataFrame) -> None:
-        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        # Only the entries go to one task; coalescing would bring it the contents of all files, too.
+        entries.repartition(1).write.mode("append").parquet(f"{self.root}/log")
 
 
 def medallion_incremental_run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Zones kept up to date file by file equal zones made anew from all rows."""
 
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from podium.operators.cleaning import refine
@@ -49,3 +50,17 @@ def test_a_stopped_run_changes_nothing_and_is_repeated(spark, scratch, monkeypat
             store.apply(read_table(spark, d, "landing_csv"))
     assert rows(store.gold()) == first
     assert rows(medallion_incremental_run(spark, d, scratch)) == rebuilt(spark, d)
+
+
+def test_log_entries_are_made_by_the_tasks_that_hold_the_files(spark, scratch):
+    def entries(batches):
+        from pyspark import TaskContext
+
+        for b in batches:
+            names = [f"{TaskContext.get().partitionId()}-{i}" for i in b.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(["r"] * len(names)), pa.array([0] * len(names))], ["file_name", "run", "step"])
+
+    store = MedallionStore(spark, scratch)
+    store._commit(spark.range(8, numPartitions=4).mapInArrow(entries, "file_name string, run string, step long"))
+    assert {r.file_name.split("-")[0] for r in store.log().collect()} == {"0", "1", "2", "3"}
+    assert len(store.log().inputFiles()) == 1
