@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from podium.llm import bpe, contamination, licenses, neardup, neighbours, quality, repeats, secrets, sharding, toxicity
+from podium.llm import bpe, contamination, licenses, neardup, neighbours, quality, repeats, secrets, sharding, toxicity, training
 from podium.llm.suffixes import suffix_array
 
 SCHEMA = "doc_id long, text string, id string, key string"
@@ -292,3 +292,16 @@ def test_classifiers_learn_and_take_empty_tables(spark):
     none = docs.limit(0)
     assert quality.score(none, quality.train(none)).count() == 0
     assert repeats.without_repeats(none).count() == neardup.near_duplicates(none).count() == secrets.secret_findings(none).count() == 0
+
+
+def test_classifiers_learn_from_every_part_of_the_labelled_texts(spark):
+    good, bad = made_up(200, 40, 5), [t.upper().replace(" ", "!! ") for t in made_up(200, 40, 6)]
+    docs = spark.createDataFrame([(i, t, float(i < 200)) for i, t in enumerate(good + bad)], "doc_id long, text string, label double")
+    rows, n, parts = training.deal(docs, "label", "doc_id", "text", 100)
+    seen = training.sum_of_parts(rows, lambda batches: np.array([sum(b.num_rows for b in batches), 1]))
+    assert (n, parts, rows.rdd.getNumPartitions()) == (400, 4, 4) and list(seen) == [400, 4]
+    assert sorted(r.text for r in rows.collect()) == sorted(good + bad)
+    rows.unpersist()
+    for part in (quality, toxicity):
+        got = {r.doc_id: r.score for r in part.score(docs, part.train(docs, part_size=100)).collect()}
+        assert np.mean([(got[i] >= (0.5 if part is quality else toxicity.THRESHOLD)) == (i < 200) for i in range(400)]) > 0.95
