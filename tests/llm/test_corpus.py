@@ -305,3 +305,29 @@ def test_classifiers_learn_from_every_part_of_the_labelled_texts(spark):
     for part in (quality, toxicity):
         got = {r.doc_id: r.score for r in part.score(docs, part.train(docs, part_size=100)).collect()}
         assert np.mean([(got[i] >= (0.5 if part is quality else toxicity.THRESHOLD)) == (i < 200) for i in range(400)]) > 0.95
+
+
+def test_labels_in_their_own_table_meet_texts_that_are_shuffled_once(spark, capsys):
+    rows = [(i, t, float(i < 200)) for i, t in enumerate(made_up(400, 20, 7))]
+    docs = spark.createDataFrame([*rows, (400, "without a label", None), (None, "without an id", 1.0)], "doc_id long, text string, label double")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large table of labels
+    try:
+        dealt, n, parts = training.deal(docs.drop("label"), "label", "doc_id", "text", 100, labels=docs.drop("text"))
+        assert (n, parts, dealt.rdd.getNumPartitions()) == (400, 4, 4)
+        assert sorted((r.text, r.label) for r in dealt.collect()) == sorted((t, y) for _, t, y in rows)
+        capsys.readouterr()
+        dealt.explain()
+        plan = capsys.readouterr().out
+        assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+        dealt.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_sums_of_parts_keep_length_and_zeros(spark):
+    rows = spark.range(8).repartition(4, "id")
+    for size in (1, 8, 21):
+        got = training.sum_of_parts(rows, lambda batches: np.append(np.zeros(size - 1), sum(b.num_rows for b in batches)))
+        assert got.tolist() == [0] * (size - 1) + [8]
+        assert training.sum_of_parts(rows, lambda batches: np.zeros(size)).tolist() == [0] * size
