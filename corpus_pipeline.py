@@ -21,9 +21,7 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from the labelled ones, does not reject."""
-    marks = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("marked"), F.col("quality").alias("label"))
-    model = quality.train(docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("marked")))
-    return quality.keep(docs, model)
+    return quality.keep(docs, quality.train(docs, "quality", labels=read_table(spark, tables_dir, "labels")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

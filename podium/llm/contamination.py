@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.text import LOWER, mix, row_blocks, text_bytes, words
+from podium.llm.text import LOWER, SMALL_BLOCK, mix, row_blocks, text_bytes, words
 from podium.sources.tables import read_table
 
 RUN = 3
@@ -181,7 +181,7 @@ def contaminated(
         shared = docs.sparkSession.sparkContext.broadcast(prepare_items([r.item for r in own], [r.text for r in own], edit_share))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in row_blocks(batches, "text", 2 << 20):
+            for block in row_blocks(batches, "text", 2 * SMALL_BLOCK):
                 found = find_items(block.column("text"), shared.value)
                 ids = block.column("id").take(pa.array([f[0] for f in found], pa.int64()))
                 names = pa.array([shared.value.ids[f[1]] for f in found], block_type)

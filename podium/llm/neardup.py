@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.llm.components import star_components
-from podium.llm.text import LOWER, mix, row_blocks, text_bytes, words
+from podium.llm.text import LOWER, SMALL_BLOCK, mix, row_blocks, text_bytes, words
 from podium.sources.tables import read_table
 from podium.workspace import cut_lineage
 
@@ -66,7 +66,7 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, "text"):
+        for block in row_blocks(batches, "text", SMALL_BLOCK):
             sets = shingle_sets(block.column("text"), size)
             low = np.array([minima(s) for s in sets])
             bands = mix((low.reshape(-1, BANDS, ROWS).astype(np.uint64) * _ROW_FACTORS).sum(2) + np.arange(BANDS, dtype=np.uint64))
@@ -100,7 +100,7 @@ def _similar_signatures(least: int) -> Callable:
 
 def _shingle_lists(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in row_blocks(batches, "text", 1 << 19):
+        for b in row_blocks(batches, "text", SMALL_BLOCK):
             sets = [pa.array(s.view(np.int64)) for s in shingle_sets(b.column("text"), size)]
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays(sets))], ["id", "shingles"])
