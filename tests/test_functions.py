@@ -137,3 +137,10 @@ def test_values_lost_in_decoding_are_counted(spark):
     assert got["athlete_id", "string"] == (1, 1) and got["athlete_id", "integer"] == (1, 0)
     assert got["extra", "integer"] == (1, 1) and got["edition_id", "integer"] == (1, 1) and got["edition_id", "absent"] == (1, 0)
     assert all(sum(n for (f, _), (n, _) in got.items() if f == c) == 2 for c in RESULTS_SCHEMA.fieldNames())
+
+
+def test_drift_report_parses_a_message_once_for_all_its_fields(spark, capsys):
+    msgs = spark.createDataFrame([(bytearray(b'{"athlete_id": 7}'),)], "value binary")
+    capsys.readouterr()
+    schema_drift(msgs).explain()
+    assert capsys.readouterr().out.count("from_json(MapType(StringType,VariantType") == 1
