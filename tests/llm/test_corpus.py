@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -331,3 +333,15 @@ def test_sums_of_parts_keep_length_and_zeros(spark):
         got = training.sum_of_parts(rows, lambda batches: np.append(np.zeros(size - 1), sum(b.num_rows for b in batches)))
         assert got.tolist() == [0] * (size - 1) + [8]
         assert training.sum_of_parts(rows, lambda batches: np.zeros(size)).tolist() == [0] * size
+
+
+def test_a_worker_takes_little_memory_for_many_texts():
+    column = pa.array(made_up(5000, 100, 9))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000)), column], ["id", "text"])
+    assert batch.nbytes > 2 << 20
+    for work in (lambda: list(neardup._signatures(5)(iter([batch]))), lambda: quality._encoded(column.slice(0, 2000))):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 48 << 20
