@@ -12,6 +12,7 @@ there before with the new biographies, so both sides may grow in any order.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,17 @@ from podium.workspace import new_run_folder
 _SUMS = ["n_rows", "sum_height", "n_height", "sum_weight", "n_weight"]
 
 
-def _group_sums(results: DataFrame, bio: DataFrame) -> DataFrame:
-    """Sums and counts per gold group of results joined with biographies."""
-    per_athlete = results.groupBy("athlete_id", "sport", "medal", "country_noc").agg(F.count(F.lit(1)).alias("n"))
-    measured = bio.select("athlete_id", "sex", finite_decimal("height").alias("height"), F.col("weight").cast("double").alias("weight"))
+def _group_sums(*parts: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Sums and counts per gold group over all parts, each of them results to join with biographies."""
+    pairs = []
+    for results, bio in parts:
+        per_athlete = results.groupBy("athlete_id", "sport", "medal", "country_noc").agg(F.count(F.lit(1)).alias("n"))
+        measured = bio.select("athlete_id", "sex", finite_decimal("height").alias("height"), F.col("weight").cast("double").alias("weight"))
+        pairs.append(per_athlete.join(measured, "athlete_id"))
     sums = [F.sum("n").alias("n_rows")]
     for m in ("height", "weight"):
         sums += [F.sum(F.col(m) * F.col("n")).alias(f"sum_{m}"), F.sum(F.when(F.col(m).isNotNull(), F.col("n"))).alias(f"n_{m}")]
-    return per_athlete.join(measured, "athlete_id").groupBy(*GOLD_KEYS).agg(*sums)
+    return reduce(DataFrame.union, pairs).groupBy(*GOLD_KEYS).agg(*sums)
 
 
 class MedallionStore:
@@ -99,7 +103,9 @@ class MedallionStore:
             columns = TABLE_SCHEMAS[table].fieldNames()
             path = f"{self.root}/bronze/{table}/run={run}"
             rows.select(*columns).write.parquet(path)
-            row_key = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("row_key")
+            # The empty key never occurs; it makes the column non-null. The join below would otherwise filter nulls
+            # before the rows are deduplicated, on one of its sides only, and both would shuffle them.
+            row_key = F.coalesce(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), F.lit(b"")).alias("row_key")
             fresh = refine(self.spark.read.parquet(path)).select("*", row_key)
             known = self._zone(f"silver/{table}")
             if known is not None:
@@ -119,14 +125,15 @@ class MedallionStore:
         new_bio, all_bio = added[BIO].select(*columns), added[BIO].select(*columns)
         if BIO in before:
             all_bio = all_bio.union(before[BIO].select(*columns))
-        sums = _group_sums(added[RESULTS], all_bio)
+        parts = [(added[RESULTS], all_bio)]
         if RESULTS in before:
-            touched = before[RESULTS].join(new_bio.select("athlete_id"), "athlete_id", "left_semi")
-            sums = sums.union(_group_sums(touched, new_bio))
+            parts.append((before[RESULTS].join(new_bio.select("athlete_id"), "athlete_id", "left_semi"), new_bio))
+        changed = _group_sums(*parts)
         old = self._gold_sums()
         if old is not None:
-            sums = sums.union(null_safe_join(old, sums.select(*GOLD_KEYS), GOLD_KEYS, how="left_semi").select(*sums.columns))
-        changed = sums.groupBy(*GOLD_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
+            old = old.select(*GOLD_KEYS, *[F.col(c).alias(f"old_{c}") for c in _SUMS])
+            totals = [F.coalesce(F.col(c) + F.col(f"old_{c}"), c, f"old_{c}").alias(c) for c in _SUMS]
+            changed = null_safe_join(changed, old, GOLD_KEYS, how="left").select(*GOLD_KEYS, *totals)
         changed.withColumn("timestamp", F.current_timestamp()).write.parquet(path)
 
     def _commit(self, entries: DataFrame) -> None:
