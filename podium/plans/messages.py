message_schema_drift: work out null fields and value types once

Symptom: message_schema_drift took 1463 CPU seconds a GB, nearly all in the one stage that types the fields of each message.
Evidence: in the plan the list of fields decoded to null stood above the step that splits a message into its fields, so it was made again for each of them; the type of a value was read from its variant up to six times.
Fix: the list is made before the split, and each variant is turned into the name of its type once, right after parsing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1045 -> 580 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 88 -> 47 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4804 -> 3168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 165 -> 105 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 938 -> 796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 79 -> 68 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -118,9 +118,10 @@ def field_types(text: Column) -> Column:
 
 
 def _parsed(text: Column) -> tuple[Column, Column]:
-    """The fields of a JSON object as a map of their texts, and their values as an array of variants."""
+    """The fields of a JSON object as a map of their texts, and the SQL types of their values as an array."""
     texts = F.from_json(text, T.MapType(T.StringType(), T.StringType()))
-    return texts, F.map_values(F.from_json(text, T.MapType(T.StringType(), T.VariantType())))
+    values = F.map_values(F.from_json(text, T.MapType(T.StringType(), T.VariantType())))
+    return texts, F.transform(values, F.schema_of_variant)
 
 
 def _types(texts: Column, kinds: Column) -> Column:
@@ -128,7 +129,7 @@ def _types(texts: Column, kinds: Column) -> Column:
 
     def json_type(value: Column, kind: Column) -> Column:
         nested = F.when(value.isNull(), "VOID").when(value.startswith("{"), "OBJECT").when(value.startswith("["), "ARRAY")
-        kind = F.coalesce(F.schema_of_variant(kind), nested, F.schema_of_variant(F.try_parse_json(value)), F.lit("STRING"))
+        kind = F.coalesce(kind, nested, F.schema_of_variant(F.try_parse_json(value)), F.lit("STRING"))
         return (
             F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
             .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
@@ -155,11 +156,12 @@ def schema_drift(messages: DataFrame, schema: T.StructType = RESULTS_SCHEMA) ->
     # Parsed into columns first: an expression on array elements would parse the text again for each of them.
     texts, kinds = _parsed(text)
     parsed = objects.select(texts.alias("texts"), kinds.alias("kinds"), decode_json(text, schema).alias("row"))
-    decoded = parsed.select(_types(F.col("texts"), F.col("kinds")).alias("found"), "row")
+    # Listed before ``inline``, which would have the list made again for every field of a message.
+    null_fields = F.array_compact(F.array(*[F.when(F.col("row")[c].isNull(), F.lit(c)) for c in schema.fieldNames()]))
+    decoded = parsed.select(_types(F.col("texts"), F.col("kinds")).alias("found"), null_fields.alias("null_fields"))
     missing = F.array_except(names, F.transform("found", lambda e: e["field"]))
     absent = F.transform(missing, lambda c: F.struct(c.alias("field"), F.lit("absent").alias("json_type")))
-    null_fields = F.array_compact(F.array(*[F.when(F.col("row")[c].isNull(), F.lit(c)) for c in schema.fieldNames()]))
-    rows = decoded.select(null_fields.alias("null_fields"), F.inline(F.concat("found", absent)))
+    rows = decoded.select("null_fields", F.inline(F.concat("found", absent)))
     declared = F.array_contains(names, F.col("field"))
     lost = ~F.col("json_type").isin("null", "absent") & (~declared | F.array_contains("null_fields", F.col("field")))
     counts = rows.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(lost).alias("n_lost"))

@@ -144,3 +144,18 @@ def test_drift_report_parses_a_message_once_for_all_its_fields(spark, capsys):
     capsys.readouterr()
     schema_drift(msgs).explain()
     assert capsys.readouterr().out.count("from_json(MapType(StringType,VariantType") == 1
+
+
+def test_drift_report_lists_null_fields_once_for_each_message(spark):
+    msgs = spark.createDataFrame([(bytearray(b'{"athlete_id": 7}'),)], "value binary")
+    plan = schema_drift(msgs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnull(row#" not in plan[: plan.index("Generate inline")] and plan.count("isnull(row#") == len(RESULTS_SCHEMA)
+
+
+def test_drift_report_of_odd_messages(spark):
+    # made-up messages for the test: redelivered, with a repeated name, with a null, empty, and no object
+    vals = ['{"sport": "judo"}', '{"sport": "judo"}', '{"sport": 1, "sport": null}', '{"sport": null, "sport": [1], "x": null}', "{}", "5", None]
+    msgs = spark.createDataFrame([(v and bytearray(v.encode()),) for v in vals], "value binary")
+    got = {(r.field, r.json_type): (r.declared, r.n_messages, r.n_lost) for r in schema_drift(msgs).filter("json_type <> 'absent' OR field = 'sport'").collect()}
+    sport = {("sport", "string"): (True, 2, 0), ("sport", "null"): (True, 1, 0), ("sport", "array"): (True, 1, 0), ("sport", "absent"): (True, 1, 0)}
+    assert got == sport | {("x", "null"): (False, 1, 0)}
