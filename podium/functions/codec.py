@@ -50,4 +50,6 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
     """
     found = _objects(text, schema)
     nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(text.isNotNull(), F.coalesce(F.when(F.size(found) == 1, F.get(found, F.lit(0))), nothing))
+    # Both uses of ``found`` are always evaluated, so Spark parses the text once for them; inside a condition it would not.
+    only = F.get(found, F.when(F.size(found) == 1, F.lit(0)))
+    return F.coalesce(only, F.when(text.isNotNull(), nothing))

@@ -111,6 +111,12 @@ def test_text_fields_take_the_json_text_of_other_values(spark, ansi):
     assert got == ["judo", "5", '{"a":1}', "true", None, None]
 
 
+def test_decoding_parses_a_text_once(spark):
+    # Spark shares the parsed value among its uses only where none of them depends on a condition.
+    decoded = spark.createDataFrame([("{}",)], "v string").select(decode_json(F.col("v"), RESULTS_SCHEMA))
+    assert "THEN from_json(" not in decoded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_infinite_measures_are_no_numbers(spark, ansi):
     assert one_col(spark, ["1e999", "-1e999", "1e3"], decimal_number) == [None, None, 1000.0]
     assert one_col(spark, ["9" * 400, "63-70", "70."], weight_kg) == [None, 66.5, 70.0]
